@@ -24,7 +24,9 @@ from courtline.functions import is_home_from_matchup, weekday_monday0
 from courtline.operators.history import previous_rows
 from courtline.operators.ordering import scalar_row
 from courtline.operators.pairing import pair_sides
-from courtline.plans.cleaning import current_team_box, current_team_lines
+from courtline.plans.cleaning import (CURRENT_TEAM_BOX_CTE, FINAL_GAMES_CTE,
+                                      TEAM_GAMES_CTE, current_team_box,
+                                      current_team_lines, written_team_games)
 from courtline.session import work_root
 from courtline.sources.tables import LeagueTables
 
@@ -298,7 +300,6 @@ def recent_games(team_games: DataFrame, before: str = "2024-01-01",
 
 
 def recent_games_job(spark: SparkSession, root: str) -> DataFrame:
-    from courtline.plans.cleaning import written_team_games
     return recent_games(written_team_games(spark, root))
 
 
@@ -325,9 +326,6 @@ def team_stat_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-from courtline.plans.cleaning import (CURRENT_TEAM_BOX_CTE,  # noqa: E402
-                                      FINAL_GAMES_CTE, TEAM_GAMES_CTE)
-
 TRAILING_TEAM_FORM_CTE = CURRENT_TEAM_BOX_CTE + "," + FINAL_GAMES_CTE + """,
 _lines AS (
   SELECT l.*, row_number() OVER (PARTITION BY team_id ORDER BY game_date, game_id) AS _k
