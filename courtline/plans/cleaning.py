@@ -156,14 +156,30 @@ TEAM_GAMES_SQL = "WITH " + TEAM_GAMES_CTE + "\nSELECT * FROM team_games"
 
 CURRENT_TEAM_BOX_SQL = "WITH " + CURRENT_TEAM_BOX_CTE + "\nSELECT * FROM current_team_box"
 
+_PLAYER_TIE_ORDER = ", ".join(
+    f"{c} DESC" for c in ["gameDate", "teamTricode", "firstName", "familyName", "nameI",
+                          "playerSlug", "position", "jerseyNum", "comment", "minutes",
+                          *PLAYER_TRADITIONAL_STATS])
+
 CURRENT_PLAYER_BOX_SQL = """
 WITH resolved AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY gameId, teamId, personId
-                                 ORDER BY loadedAt DESC) AS _rn
+                                 ORDER BY loadedAt DESC, """ + _PLAYER_TIE_ORDER + """) AS _rn
     FROM player_box WHERE personId <> 0) WHERE _rn = 1),
 unresolved AS (SELECT DISTINCT * FROM player_box WHERE personId = 0)
 SELECT gameId, teamId, personId, gameDate, minutes, points, loadedAt FROM resolved
 UNION ALL
 SELECT gameId, teamId, personId, gameDate, minutes, points, loadedAt FROM unresolved
 """
+
+
+# ---------------------------------------------------------------- jobs
+
+def current_team_box_job(spark: SparkSession, root: str) -> DataFrame:
+    return current_team_box(LeagueTables(spark, root).team_box)
+
+
+def current_player_box_job(spark: SparkSession, root: str) -> DataFrame:
+    return current_player_box(LeagueTables(spark, root).player_box).select(
+        "gameId", "teamId", "personId", "gameDate", "minutes", "points", "loadedAt")
