@@ -18,10 +18,18 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "courtline") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, no UI."""
+                  app_name: str = "courtline",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, no UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` where the caller owns
+    the session (tests, a laptop); a cluster names it in its own settings.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -36,8 +36,7 @@ def odd(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="courtline-test-")
-    s = build_session("local[4]", 8, "courtline-tests")
+    s = build_session("local[4]", 8, "courtline-tests", checkpoint_dir=scratch)
     s.sparkContext.setCheckpointDir(scratch + "/rdd")
-    s.conf.set("spark.checkpoint.dir", scratch)
     yield s
     s.stop()
