@@ -16,7 +16,7 @@ def clock_seconds(text: Column) -> Column:
     a fractional seconds part give null.  The total is truncated.
     """
     parts = F.split(text, ":")
-    minutes = F.try_cast(F.get(parts, 0), "double")
-    seconds = F.try_cast(F.get(parts, 1), "double")
+    minutes = F.get(parts, 0).try_cast("double")
+    seconds = F.get(parts, 1).try_cast("double")
     total = F.floor(minutes * F.lit(60.0) + seconds).cast("int")
     return F.when(text.rlike(CLOCK_PATTERN), total)
