@@ -16,6 +16,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A file-stream source path for ``<root>/<name>.parquet``.
+
+    A stream source needs a folder or a glob; the one-character class makes
+    the path a glob that matches the table whether it is one file or a
+    folder of parts.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     schema = TABLE_SCHEMAS[name]
