@@ -50,7 +50,11 @@ def _nan_null(c: str) -> Column:
 def game_sides(tg: DataFrame) -> DataFrame:
     """team_games rows with the opponent's points beside the team's own."""
     game = Window.partitionBy("game_id")
-    opp_pts = F.when(F.count("pts").over(game) == 2, F.sum("pts").over(game) - F.col("pts"))
+    # Each game has two rows; the other row's points are the game total less
+    # this row's, or the whole total when this row's points are missing.
+    total, known = F.sum("pts").over(game), F.count("pts").over(game)
+    opp_pts = F.when(F.col("pts").isNull(), total) \
+        .when(known == 2, total - F.col("pts"))
     return tg.select("game_id", "team_id", "opp_id", "season", "is_home", "win",
                      "pts", opp_pts.cast("int").alias("opp_pts"))
 
@@ -197,6 +201,12 @@ def window_sweep(lines: DataFrame, max_n: int = 81) -> DataFrame:
         fc.append(F.when(F.col("_c") - c_k == k, (F.col("_s") - s_k) / k))
     wide = base.select("gameId", "personId", "gameDate", "points",
                        F.array(*fc).alias("_fc")).filter(F.col("points").isNotNull())
+    # The split reads these rows three times (histogram, whole dates, the
+    # cut date); writing them once keeps the 162 lag expressions to one pass.
+    spark = lines.sparkSession
+    path = new_run_dir(spark, "window_sweep_forecasts")
+    wide.write.mode("errorifexists").parquet(path)
+    wide = spark.read.parquet(path)
     rows = wide.select("gameId", "personId", "gameDate", "points",
                        F.posexplode("_fc").alias("_i", "forecast")) \
         .filter(F.col("forecast").isNotNull()) \
