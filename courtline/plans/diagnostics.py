@@ -61,36 +61,56 @@ def accuracy_log_loss(scored: DataFrame) -> DataFrame:
         F.avg(clipped_log_loss(F.col("p"), y)).alias("log_loss"))
 
 
+# Score buckets for the running totals of the ROC curve: running sums are
+# taken over this many buckets (a small table) and then inside each bucket.
+ROC_BUCKETS = 4096
+
+
 def roc_curve(scored: DataFrame) -> DataFrame:
     """One point per distinct score (descending) plus the origin, and the
-    trapezoid area under the curve on every row."""
+    trapezoid area under the curve on every row.
+
+    Counts are taken per distinct score, then per score bucket; running
+    totals run over the bucket table and then inside each bucket, so no
+    single task sees every distinct score.  With cumulative counts the
+    trapezoid of score i is ``neg_i * (2 tp_i - pos_i) / (2 n_neg n_pos)``,
+    so the area is a plain sum.
+    """
+    bucket = F.coalesce(F.least(F.greatest(F.floor(F.col("p") * ROC_BUCKETS), F.lit(0)),
+                                F.lit(ROC_BUCKETS)), F.lit(-1)).cast("int")
     per_score = scored.groupBy("p").agg(
-        F.sum("y").alias("pos"), F.sum(F.lit(1) - F.col("y")).alias("neg"))
-    totals = Window.partitionBy()
-    down = Window.orderBy(F.desc("p")).rowsBetween(Window.unboundedPreceding, 0)
-    pts = per_score.select(
-        F.col("p").alias("threshold"),
-        F.sum("neg").over(down).alias("fp"), F.sum("pos").over(down).alias("tp"),
-        F.sum("neg").over(totals).alias("n_neg"), F.sum("pos").over(totals).alias("n_pos"))
-    pts = pts.select("threshold",
-                     F.when((F.col("n_neg") > 0) & (F.col("n_pos") > 0),
-                            F.col("fp") / F.col("n_neg")).alias("fpr"),
-                     F.when((F.col("n_neg") > 0) & (F.col("n_pos") > 0),
-                            F.col("tp") / F.col("n_pos")).alias("tpr"))
-    spark = scored.sparkSession
-    origin = spark.createDataFrame([(None, 0.0, 0.0)],
-                                   "threshold double, fpr double, tpr double")
-    curve = origin.unionByName(pts)
-    order = Window.orderBy(F.col("threshold").desc_nulls_first())
-    step = (F.col("fpr") - F.lag("fpr").over(order)) * \
-        (F.col("tpr") + F.lag("tpr").over(order)) / F.lit(2.0)
-    curve = curve.withColumn("_area", step)
-    has_both = F.min(F.col("fpr").isNotNull().cast("int")).over(Window.partitionBy())
-    auc = F.when(has_both == 1, F.sum("_area").over(Window.partitionBy()))
-    out = curve.withColumn("auc", auc).drop("_area")
-    return out.select("threshold",
-                      F.when(F.col("auc").isNotNull(), F.col("fpr")).alias("fpr"),
-                      F.when(F.col("auc").isNotNull(), F.col("tpr")).alias("tpr"), "auc")
+        F.sum("y").alias("pos"), F.sum(F.lit(1) - F.col("y")).alias("neg")) \
+        .withColumn("_b", bucket)
+    hist = per_score.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hist.select(
+        "_b", F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_op"),
+        F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_on"),
+        F.sum("_bp").over(Window.partitionBy()).alias("n_pos"),
+        F.sum("_bn").over(Window.partitionBy()).alias("n_neg"))
+    # At most ROC_BUCKETS + 2 rows, whatever the input size.
+    within = Window.partitionBy("_b").orderBy(F.desc("p")) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    pts = per_score.join(F.broadcast(offsets), "_b").select(
+        "_b", F.col("p").alias("threshold"), "pos", "neg", "n_pos", "n_neg",
+        (F.col("_on") + F.sum("neg").over(within)).alias("fp"),
+        (F.col("_op") + F.sum("pos").over(within)).alias("tp"))
+    area = pts.groupBy("_b").agg(
+        F.sum(F.col("neg") * (F.lit(2) * F.col("tp") - F.col("pos"))).alias("_a"),
+        F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"))
+    area = area.select("_b", "n_pos", "n_neg",
+                       F.sum("_a").over(Window.partitionBy()).alias("_area"))
+    valid = (F.col("n_neg") > 0) & (F.col("n_pos") > 0)
+    auc = F.when(valid, F.col("_area") / (F.lit(2.0) * F.col("n_neg") * F.col("n_pos")))
+    curve = pts.drop("n_pos", "n_neg").join(F.broadcast(area), "_b").select(
+        "threshold", F.when(valid, F.col("fp") / F.col("n_neg")).alias("fpr"),
+        F.when(valid, F.col("tp") / F.col("n_pos")).alias("tpr"), auc.alias("auc"))
+    summary = area.agg(F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"),
+                       F.max("_area").alias("_area"))
+    origin = summary.select(F.lit(None).cast("double").alias("threshold"),
+                            F.when(valid, F.lit(0.0)).alias("fpr"),
+                            F.when(valid, F.lit(0.0)).alias("tpr"), auc.alias("auc"))
+    return origin.unionByName(curve)
 
 
 def calibration_table(scored: DataFrame, bins: int = 5) -> DataFrame:
