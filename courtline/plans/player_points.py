@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import clock_seconds
 from courtline.operators.dedup import latest_per_key
-from courtline.operators.history import previous_rows, trailing_mean
+from courtline.operators.history import previous_rows, trailing_mean, trailing_means
 from courtline.operators.ordering import with_head_flag, with_ordinal
 from courtline.plans.cleaning import (_PLAYER_TIE_ORDER, TEAM_GAMES_CTE, current_player_box,
                                       current_team_box, player_lines, team_games)
@@ -43,10 +43,6 @@ H2H_WINDOW, H2H_MIN = 4, 3
 TRAIN_FRACTION = 0.75
 
 
-def _nan_null(c: str) -> Column:
-    return F.when(~F.isnan(F.col(c)), F.col(c))
-
-
 def game_sides(tg: DataFrame) -> DataFrame:
     """team_games rows with the opponent's points beside the team's own."""
     game = Window.partitionBy("game_id")
@@ -99,10 +95,8 @@ def player_form(lines: DataFrame, n: int = FORM_WINDOW,
                 min_count: int = FORM_MIN) -> DataFrame:
     """Per player line, ``<stat>_rolling``: the mean of each statistic over
     the player's previous ``n`` lines, needing ``min_count`` values."""
-    w = previous_rows(["personId"], PLAYER_ORDER, n)
-    return lines.select("gameId", "personId",
-                        *[trailing_mean(s, w, min_count).alias(f"{s}_rolling")
-                          for s in FORM_STATS])
+    return trailing_means(lines, ["personId"], PLAYER_ORDER, FORM_STATS, n, min_count,
+                          keep=["gameId", "personId"])
 
 
 def team_form_lines(team_box: DataFrame, tg: DataFrame, n: int = FORM_WINDOW,
@@ -113,10 +107,8 @@ def team_form_lines(team_box: DataFrame, tg: DataFrame, n: int = FORM_WINDOW,
     lines = current_team_box(team_box.select(
         "game_id", "team_id", "game_date", "loaded_at", "feed_seq", *OPP_STATS)) \
         .join(keys, ["game_id", "team_id"], "left_semi")
-    w = previous_rows(["team_id"], TEAM_ORDER, n)
-    return lines.select("game_id", "team_id",
-                        *[trailing_mean(_nan_null(s), w, min_count).alias(f"{s}_rolling")
-                          for s in OPP_STATS])
+    return trailing_means(lines, ["team_id"], TEAM_ORDER, OPP_STATS, n, min_count,
+                          keep=["game_id", "team_id"])
 
 
 def opponent_form(lines: DataFrame, team_box: DataFrame, tg: DataFrame) -> DataFrame:

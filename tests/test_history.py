@@ -1,0 +1,44 @@
+"""Trailing means from running sums against a brute-force frame, on rows
+built here with nulls, NaN, short histories and several keys."""
+
+from __future__ import annotations
+
+import math
+import random
+
+import pytest
+
+from courtline.operators.history import trailing_means
+
+
+def _brute(rows, n, min_count):
+    out = {}
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_key.setdefault(r[0], []).append(r)
+    for key, hist in by_key.items():
+        for i, r in enumerate(hist):
+            vals = [h[2] for h in hist[max(0, i - n):i]
+                    if h[2] is not None and not math.isnan(h[2])]
+            out[(key, r[1])] = sum(vals) / len(vals) if len(vals) >= max(min_count, 1) else None
+    return out
+
+
+@pytest.mark.parametrize("n,min_count", [(1, 1), (4, 3), (15, 11), (15, 0)])
+def test_matches_a_sliding_frame(spark, n, min_count):
+    rnd = random.Random(n * 100 + min_count)
+    rows = []
+    for i in range(600):
+        v = rnd.choice([None, float("nan"), rnd.uniform(-5, 40), float(rnd.randint(0, 30))])
+        rows.append((rnd.randint(1, 12), i, v))
+    df = spark.createDataFrame(rows, "k long, t long, x double")
+    got = {(r.k, r.t): r.x_rolling
+           for r in trailing_means(df, ["k"], ["t"], ["x"], n, min_count,
+                                   keep=["k", "t"]).collect()}
+    expect = _brute(rows, n, min_count)
+    assert got.keys() == expect.keys()
+    for key, e in expect.items():
+        if e is None:
+            assert got[key] is None, key
+        else:
+            assert got[key] == pytest.approx(e, rel=1e-9, abs=1e-9), key
