@@ -31,35 +31,6 @@ def trailing_mean(col: str | Column, window: WindowSpec,
     return F.when(F.count(c).over(window) >= min_count, F.avg(c).over(window))
 
 
-def trailing_means(df: DataFrame, partition: Sequence[str], order: Sequence[str],
-                   cols: Sequence[str], n: int, min_count: int = 1,
-                   suffix: str = "_rolling", keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` plus, for each column, the mean over the up to ``n`` rows
-    strictly before the current one (nulls and NaN skipped), when at least
-    ``min_count`` values are present.
-
-    Same result as :func:`trailing_mean` over :func:`previous_rows`, but
-    each mean is a difference of running sums and counts, so every row
-    costs the same whatever ``n`` is, where a sliding frame re-adds its
-    ``n`` rows for every row.
-    """
-    w = history_window(partition, order)
-    upto = w.rowsBetween(Window.unboundedPreceding, -1)
-    running = []
-    for i, c in enumerate(cols):
-        v = F.when(~F.isnan(F.col(c)), F.col(c).cast("double"))
-        running += [F.coalesce(F.sum(v).over(upto), F.lit(0.0)).alias(f"_s{i}"),
-                    F.count(v).over(upto).alias(f"_c{i}")]
-    base = df.select(*keep, *[c for c in partition if c not in keep],
-                     *[c for c in order if c not in keep and c not in partition], *running)
-    out = []
-    for i, c in enumerate(cols):
-        cnt = F.col(f"_c{i}") - F.coalesce(F.lag(f"_c{i}", n).over(w), F.lit(0))
-        total = F.col(f"_s{i}") - F.coalesce(F.lag(f"_s{i}", n).over(w), F.lit(0.0))
-        out.append(F.when(cnt >= max(min_count, 1), total / cnt).alias(f"{c}{suffix}"))
-    return base.select(*keep, *out)
-
-
 def as_of_latest(history: DataFrame, probes: DataFrame, key: str, time: str,
                  state: Sequence[str], probe_cols: Sequence[str],
                  tiebreak: Sequence[str] = ()) -> DataFrame:
