@@ -329,6 +329,12 @@ def written_player_points_features(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def player_points_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The points-model table (form, opponent form, head-to-head form, rest
+    days, venue) with its 75/25 ``train`` flag, as the models read it."""
+    return written_player_points_features(spark, root)
+
+
 def time_series_folds_job(spark: SparkSession, root: str) -> DataFrame:
     return time_series_folds(written_player_points_features(spark, root))
 

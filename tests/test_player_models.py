@@ -34,6 +34,18 @@ def test_split_is_first_three_quarters(features):
     assert last_train <= first_test
 
 
+def test_feature_rows_are_the_forecastable_lines(features, spark, sf01):
+    _, lines, _ = pp._inputs(spark, sf01)
+    form = pp.player_form(lines).select("gameId", "personId", "points_rolling")
+    expect = lines.select("gameId", "personId", "points").join(form, ["gameId", "personId"]) \
+        .filter("points IS NOT NULL AND points_rolling IS NOT NULL")
+    got = features.select("gameId", "personId")
+    assert got.count() == got.distinct().count() == expect.count()
+    assert got.subtract(expect.select("gameId", "personId")).count() == 0
+    cols = pp.feature_columns(features)
+    assert len(cols) == 100 and {"rest_days", "home"} <= set(cols)
+
+
 def test_models_stay_close_to_baseline(features, spark, sf01):
     pred = pm.player_points_model(features)
     report = {r.forecast: r for r in pm.points_report(pred, features, "trees").collect()}
