@@ -3,11 +3,15 @@ baseline, PCA shares and the k-means archetype laws."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from courtline.plans import player_models as pm
 from courtline.plans import player_points as pp
+from courtline.session import work_root
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +77,23 @@ def test_pca_shares_and_archetype_laws(spark, sf01):
     ones = sum(F.col(f"cluster_{k}") for k in range(5))
     assert arch.filter(ones != 1).count() == 0
     assert arch.filter(F.col(f"cluster_0") != (F.col("cluster") == 0).cast("int")).count() == 0
+
+
+def test_random_search_laws(spark, sf001):
+    features = pp.written_player_points_features(spark, sf001)
+    root = f"{work_root(spark)}/player_points_model"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    got = pm.player_points_tuning(spark, features, draws=2, folds=2).orderBy("draw").collect()
+    space = pm.search_space(2)
+    assert [r.draw for r in got] == [1, 2]
+    for r, s in zip(got, space):
+        assert (r.rounds, r.depth, r.learning_rate) == (s["rounds"], s["depth"], s["learning_rate"])
+        assert 50 <= r.rounds <= 199 and 3 <= r.depth <= 6 and 0.01 <= r.learning_rate <= 0.21
+        assert 0.7 <= r.row_sample <= 1.0 and 0.7 <= r.feature_sample <= 1.0
+        assert r.mean_mse >= 0
+    assert sum(r.best for r in got) == 1
+    best = [r for r in got if r.best][0]
+    assert best == min(got, key=lambda r: (r.mean_mse, r.draw))
+    stored = set(os.listdir(root)) - before
+    assert len(stored) == 1
+    assert PipelineModel.load(f"{root}/{stored.pop()}").stages[-1].getMaxIter() == best.rounds
