@@ -353,6 +353,58 @@ pooled_four_factors AS (
 
 POOLED_FOUR_FACTORS_SQL = "WITH " + POOLED_FOUR_FACTORS_CTE + "\nSELECT * FROM pooled_four_factors"
 
+# Per-game factors at lags 1..10: a range join over the team's game ordinals,
+# pivoted by lag, then the two sides paired as in the pooled statement.
+_LAGS = range(1, 11)
+_LAG_PIVOT = ",\n         ".join(
+    f"max(CASE WHEN h._k = g._k - {k} THEN h.{f} END) AS {f}_{k}"
+    for f in FACTORS for k in _LAGS)
+_LAG_COLUMNS = ",\n         ".join(
+    f"{s}.{f}_{k} AS {s}_{f}_{k}" for s in ("a", "h") for f in FACTORS for k in _LAGS)
+_LAG_COMPLETE = " AND ".join(
+    f"{s}_{f}_{k} IS NOT NULL" for s in ("a", "h") for f in FACTORS for k in _LAGS)
+
+FOUR_FACTOR_LAGS_CTE = TEAM_GAMES_CTE + """,
+_ff_game AS (
+  SELECT game_id, team_id, is_home, win, game_date,
+         row_number() OVER (PARTITION BY team_id ORDER BY game_date, game_id) AS _k,
+         CASE WHEN fga <> 0 THEN (fg + 0.5 * fg3) / fga END AS efg,
+         CASE WHEN fga <> 0 THEN ft / fga END AS ftr,
+         orb_pct / 100.0 AS orb,
+         CASE WHEN fga + 0.44 * fta + tov <> 0 THEN tov / (fga + 0.44 * fta + tov) END AS tov
+  FROM team_games),
+_ff_side AS (
+  SELECT g.game_id, g.team_id, g.is_home, g.win, g.game_date,
+         """ + _LAG_PIVOT + """
+  FROM _ff_game g LEFT JOIN _ff_game h
+    ON h.team_id = g.team_id AND h._k BETWEEN g._k - 10 AND g._k - 1
+  GROUP BY g.game_id, g.team_id, g.is_home, g.win, g.game_date),
+four_factor_lags AS (
+  SELECT h.game_id, h.game_date, h.team_id AS home_team_id, a.team_id AS away_team_id,
+         h.win AS home_win,
+         """ + _LAG_COLUMNS + """
+  FROM _ff_side h JOIN _ff_side a
+    ON h.game_id = a.game_id AND h.team_id <> a.team_id
+  WHERE h.is_home > a.is_home OR (h.is_home = a.is_home AND h.team_id < a.team_id))"""
+
+FOUR_FACTOR_LAGS_SQL = "WITH " + FOUR_FACTOR_LAGS_CTE + "\nSELECT * FROM four_factor_lags"
+
+MATCHUP_SEQUENCES_SQL = "WITH " + FOUR_FACTOR_LAGS_CTE + """
+SELECT game_id, home_win,
+       [""" + ", ".join(
+    "[" + ", ".join(f"{s}_{f}_{k}" for s in ("a", "h") for f in FACTORS) + "]"
+    for k in _LAGS) + """] AS seq
+FROM four_factor_lags
+WHERE """ + _LAG_COMPLETE
+
+DIFFERENCE_SEQUENCES_SQL = "WITH " + FOUR_FACTOR_LAGS_CTE + """
+SELECT game_id, home_win,
+       [""" + ", ".join(
+    "[" + ", ".join(f"h_{f}_{k} - a_{f}_{k}" for f in FACTORS) + "]"
+    for k in _LAGS) + """] AS seq
+FROM four_factor_lags
+WHERE """ + _LAG_COMPLETE
+
 LAST_N_GAMES_SQL = "WITH " + TEAM_GAMES_CTE + """,
 _tg_ord AS (
   SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY game_date, game_id) AS _k
