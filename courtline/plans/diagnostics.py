@@ -441,3 +441,20 @@ a AS (SELECT *, (fpr - lag(fpr) OVER (ORDER BY threshold DESC NULLS FIRST))
                * (tpr + lag(tpr) OVER (ORDER BY threshold DESC NULLS FIRST)) / 2 AS area FROM c)
 SELECT threshold, fpr, tpr, sum(area) OVER () AS auc FROM a
 """
+
+SCORE_HISTOGRAM_SQL = "WITH " + SCORED_CTE + """,
+_ranges AS (
+  SELECT y, min(p) AS lo, (max(p) - min(p)) / 30.0 AS width, count(*) AS n
+  FROM scored GROUP BY y),
+_grid AS (SELECT r.*, b.range AS bin FROM _ranges r, range(1, 31) b),
+_counts AS (
+  SELECT g.y, g.bin, g.lo, g.width, g.n, count(s.p) AS count
+  FROM _grid g LEFT JOIN scored s ON s.y = g.y AND CASE
+    WHEN g.width > 0 THEN s.p >= g.lo + (g.bin - 1) * g.width
+                          AND (s.p < g.lo + g.bin * g.width OR g.bin = 30)
+    ELSE g.bin = 1 END
+  GROUP BY ALL)
+SELECT y, bin, lo + (bin - 1) * width AS lo_edge, count,
+       CASE WHEN width > 0 THEN count / (n * width) END AS density
+FROM _counts
+"""

@@ -405,6 +405,21 @@ SELECT game_id, home_win,
 FROM four_factor_lags
 WHERE """ + _LAG_COMPLETE
 
+MIN_MAX_SCALED_FACTORS_SQL = "WITH " + POOLED_FOUR_FACTORS_CTE + """,
+_complete AS (
+  SELECT *, row_number() OVER (ORDER BY game_date, game_id) AS _o, count(*) OVER () AS _n
+  FROM pooled_four_factors
+  WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in POOLED_COLUMNS) + """),
+_bounds AS (
+  SELECT """ + ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in POOLED_COLUMNS) + """
+  FROM _complete WHERE _o <= floor(_n * 0.8))
+SELECT game_id,
+       """ + ",\n       ".join(
+    f"CASE WHEN hi_{c} > lo_{c} THEN ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}"
+    for c in POOLED_COLUMNS) + """
+FROM _complete, _bounds
+"""
+
 LAST_N_GAMES_SQL = "WITH " + TEAM_GAMES_CTE + """,
 _tg_ord AS (
   SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY game_date, game_id) AS _k
