@@ -475,6 +475,38 @@ FROM final_games f JOIN _m h ON h.game_id = f.game_id AND h.side = 'home'
 JOIN _m a ON a.game_id = f.game_id AND a.side = 'away'
 """
 
+# Each side's ten latest team lines dated strictly before the game, ranked
+# newest first and pivoted by rank; a side short of ten complete lines drops
+# the game.
+_STORED_PIVOT = ",\n         ".join(
+    f"max(CASE WHEN _r = {k} THEN {c} END) AS {c}_{k}" for c in STORED_FACTORS for k in _LAGS)
+_STORED_COLUMNS = [f"{s}_{c}_{k}" for s in ("home", "away") for c in STORED_FACTORS
+                   for k in _LAGS]
+
+STORED_FACTOR_LAG_MATRIX_SQL = "WITH " + CURRENT_TEAM_BOX_CTE + "," + FINAL_GAMES_CTE + "," \
+    + _SIDES_CTE + """,
+_ranked AS (
+  SELECT s.game_id, s.side, l.efg_pct, l.tov_pct, l.orb_pct, l.ft_rate,
+         row_number() OVER (PARTITION BY s.game_id, s.side
+                            ORDER BY l.game_date DESC, l.game_id DESC) AS _r
+  FROM _sides s JOIN current_team_box l
+    ON l.team_id = s.team_id AND l.game_date < s.game_date),
+_lags AS (
+  SELECT game_id, side,
+         """ + _STORED_PIVOT + """
+  FROM _ranked WHERE _r <= 10 GROUP BY game_id, side),
+_matrix AS (
+  SELECT f.game_id, f.game_date, f.home_team_id, f.away_team_id,
+         CAST(f.home_pts > f.away_pts AS INTEGER) AS home_win,
+         """ + ",\n         ".join(
+    f"{'h' if c.startswith('home') else 'a'}.{c.split('_', 1)[1]} AS {c}"
+    for c in _STORED_COLUMNS) + """
+  FROM final_games f
+  JOIN _lags h ON h.game_id = f.game_id AND h.side = 'home'
+  JOIN _lags a ON a.game_id = f.game_id AND a.side = 'away')
+SELECT * FROM _matrix
+WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in _STORED_COLUMNS) + "\n"
+
 PREVIOUS_GAME_FEATURES_SQL = "WITH " + CURRENT_TEAM_BOX_CTE + "," + FINAL_GAMES_CTE + "," + _SIDES_CTE + """,
 _prev AS (
   SELECT s.game_id, s.side, s.team_id,
