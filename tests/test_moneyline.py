@@ -90,3 +90,18 @@ def test_validation_split_ignores_partitioning(spark, sf01):
     assert a == b
     share = sum(p == "validation" for _, p in a) / len(a)
     assert 0.1 < share < 0.3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_split_date_rank_error(spark, data_dir, folder):
+    features = ml._features(spark, f"{data_dir}/{folder}")
+    dates = [r.game_date for r in features.select("game_date").collect()]
+    first = min(dates)
+    days = sorted((d - pd.Timestamp(0).date()).days for d in dates
+                  if (d - first).days > 30)
+    cut = ml.approx_split_date(features).collect()[0].cut_day
+    n = len(days)
+    below = sum(d < cut for d in days)
+    upto = sum(d <= cut for d in days)
+    assert cut in days
+    assert below <= 0.8 * n + 0.01 * n and upto >= 0.8 * n - 0.01 * n
