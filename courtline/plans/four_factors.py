@@ -38,12 +38,15 @@ def pooled_four_factors(team_games: DataFrame, n: int = 10) -> DataFrame:
     ratios): one window pass per team computes seven trailing means.
     """
     w = previous_rows(["team_id"], ORDER, n)
-    m = {c: F.avg(c).over(w) for c in ("fg", "fga", "fg3", "ft", "fta",
-                                       "orb_pct", "tov")}
+    inputs = ("fg", "fga", "fg3", "ft", "fta", "orb_pct", "tov")
+    # Each mean is computed once; the factor formulas reuse some of them.
+    means = team_games.select("game_id", "team_id", "game_date", "is_home", "win",
+                              *[F.avg(c).over(w).alias(f"_m_{c}") for c in inputs])
+    m = {c: F.col(f"_m_{c}") for c in inputs}
     ff = four_factors(m["fg"], m["fga"], m["fg3"], m["ft"], m["fta"],
                       m["orb_pct"], m["tov"])
-    rows = team_games.select("game_id", "team_id", "game_date", "is_home",
-                             "win", *[ff[f].alias(f) for f in FACTORS])
+    rows = means.select("game_id", "team_id", "game_date", "is_home",
+                        "win", *[ff[f].alias(f) for f in FACTORS])
     paired = pair_sides(rows, "game_id", "is_home", "team_id",
                         ["team_id", "win", *FACTORS], "h_", "a_",
                         keep=["game_date"])
