@@ -105,3 +105,37 @@ def test_approx_split_date_rank_error(spark, data_dir, folder):
     upto = sum(d <= cut for d in days)
     assert cut in days
     assert below <= 0.8 * n + 0.01 * n and upto >= 0.8 * n - 0.01 * n
+
+
+def _auc(pairs: list[tuple[int, float]]) -> float:
+    """Mann-Whitney area: the share of (win, loss) pairs ranked correctly,
+    ties counting one half, from average ranks."""
+    df = pd.DataFrame(pairs, columns=["y", "p"])
+    df["r"] = df["p"].rank(method="average")
+    pos, neg = int(df["y"].sum()), int((1 - df["y"]).sum())
+    return (df.loc[df["y"] == 1, "r"].sum() - pos * (pos + 1) / 2) / (pos * neg)
+
+
+def test_moneyline_model_reloads_and_beats_chance(spark, sf01):
+    from pyspark.ml import PipelineModel
+    model, path = ml.train_and_store(spark, sf01)
+    features = ml._features(spark, sf01)
+    test = features.join(ml.moneyline_splits(features).filter(F.col("part") == "test"),
+                         "game_id", "left_semi")
+    fresh = {r.game_id: (r.home_win, r.p) for r in ml.score(model, test).collect()}
+    loaded = {r.game_id: (r.home_win, r.p)
+              for r in ml.score(PipelineModel.load(path), test).collect()}
+    assert fresh == loaded and len(loaded) == test.count()
+    ys = [y for y, _ in loaded.values()]
+    acc = sum((p >= 0.5) == (y == 1) for y, p in loaded.values()) / len(ys)
+    majority = max(sum(ys), len(ys) - sum(ys)) / len(ys)
+    assert all(0.0 <= p <= 1.0 for _, p in loaded.values())
+    assert acc > majority - 0.01
+    assert _auc(list(loaded.values())) > 0.55
+
+    top = ml.feature_importance(PipelineModel.load(path)).orderBy("rank").collect()
+    assert [r.rank for r in top] == list(range(1, 16))
+    assert len({r.feature for r in top}) == 15 and {r.feature for r in top} <= set(ml.FEATURES)
+    imp = [r.importance for r in top]
+    assert all(v >= 0 for v in imp) and imp == sorted(imp, reverse=True)
+    assert sum(imp) <= 1.0 + 1e-9
