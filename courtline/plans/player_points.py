@@ -250,26 +250,30 @@ def feature_columns(df: DataFrame) -> list[str]:
 
 def time_series_folds(features: DataFrame, folds: int = 5) -> DataFrame:
     """Fold k tests one block of b = floor(n / (folds + 1)) rows after all
-    earlier rows, which it trains on.  One summary row per fold."""
+    earlier rows, which it trains on.  One summary row per fold, all folds
+    from a single aggregation pass over the numbered rows."""
     numbered = with_ordinal(features.select(*SPLIT_ORDER), SPLIT_ORDER, "_o",
                             start=0, total="_n")
     b = F.floor(F.col("_n") / (folds + 1))
-    parts = []
+    o, day = F.col("_o"), F.col("gameDate")
+    aggs = []
     for k in range(1, folds + 1):
         lo = F.col("_n") - (folds + 1 - k) * b
         hi = F.col("_n") - (folds - k) * b
-        parts.append(numbered.groupBy().agg(
-            F.lit(k).alias("fold"),
-            F.count(F.when(F.col("_o") < lo, 1)).alias("train_rows"),
-            F.count(F.when((F.col("_o") >= lo) & (F.col("_o") < hi), 1)).alias("test_rows"),
-            F.max(F.when(F.col("_o") < lo, F.col("gameDate"))).alias("train_last_date"),
-            F.min(F.when((F.col("_o") >= lo) & (F.col("_o") < hi),
-                         F.col("gameDate"))).alias("test_first_date")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("fold").cast("int"), "train_rows", "test_rows",
-                      "train_last_date", "test_first_date")
+        train, test = o < lo, (o >= lo) & (o < hi)
+        aggs += [F.count_if(train).alias(f"_train_rows{k}"),
+                 F.count_if(test).alias(f"_test_rows{k}"),
+                 F.max(F.when(train, day)).alias(f"_train_last{k}"),
+                 F.min(F.when(test, day)).alias(f"_test_first{k}")]
+    summary = numbered.agg(*aggs)
+    per_fold = F.array(*[F.struct(
+        F.lit(k).alias("fold"), F.col(f"_train_rows{k}").alias("train_rows"),
+        F.col(f"_test_rows{k}").alias("test_rows"),
+        F.col(f"_train_last{k}").alias("train_last_date"),
+        F.col(f"_test_first{k}").alias("test_first_date")) for k in range(1, folds + 1)])
+    return summary.select(F.inline(per_fold)).select(
+        F.col("fold").cast("int"), F.col("train_rows").cast("long"),
+        F.col("test_rows").cast("long"), "train_last_date", "test_first_date")
 
 
 def fold_membership(features: DataFrame, folds: int = 5) -> DataFrame:

@@ -24,10 +24,15 @@ def test_folds_never_train_on_later_rows(features):
     b = n // 6
     folds = pp.time_series_folds(features).orderBy("fold").collect()
     assert [f.fold for f in folds] == [1, 2, 3, 4, 5]
+    ordered = sorted((r.gameDate, r.gameId, r.personId)
+                     for r in features.select(*pp.SPLIT_ORDER).collect())
     for f in folds:
         assert f.test_rows == b
         assert f.train_rows == n - (6 - f.fold) * b
         assert f.train_last_date <= f.test_first_date
+        lo = n - (6 - f.fold) * b
+        assert f.train_last_date == ordered[lo - 1][0]
+        assert f.test_first_date == ordered[lo][0]
 
 
 def test_split_is_first_three_quarters(features):
