@@ -466,6 +466,32 @@ per_n AS (
   FROM ranked WHERE _o > floor(0.75 * _m) GROUP BY n)
 SELECT n, test_rows, rmse, row_number() OVER (ORDER BY rmse, n) = 1 AS best FROM per_n"""
 
+# The model table: the statements above composed as-is, keeping lines whose
+# points and trailing points are known, flagged train for the first 75% in
+# (gameDate, gameId, personId) order.
+PLAYER_POINTS_FEATURES_SQL = "WITH " + PLAYER_FORM_CTE + "," + TEAM_GAMES_CTE + """,
+_opp AS (""" + OPPONENT_FORM_SQL + """),
+_h2h AS (""" + HEAD_TO_HEAD_FORM_SQL + """),
+_rest AS (""" + PLAYER_REST_DAYS_SQL + """),
+_rows AS (
+  SELECT l.gameId, l.personId, l.teamId, l.gameDate, l.points,
+         f.* EXCLUDE (gameId, personId),
+         o.* EXCLUDE (gameId, personId, opp_team_id),
+         h.* EXCLUDE (gameId, personId, opp_team_id),
+         r.rest_days, g.is_home AS home
+  FROM lines l JOIN player_form f USING (gameId, personId)
+  LEFT JOIN _opp o ON o.gameId = l.gameId AND o.personId = l.personId
+  LEFT JOIN _h2h h ON h.gameId = l.gameId AND h.personId = l.personId
+  LEFT JOIN _rest r ON r.gameId = l.gameId AND r.personId = l.personId
+  LEFT JOIN team_games g ON g.game_id = l.gameId AND g.team_id = l.teamId
+  WHERE l.points IS NOT NULL AND f.points_rolling IS NOT NULL),
+_numbered AS (
+  SELECT *, row_number() OVER (ORDER BY gameDate, gameId, personId) AS _o,
+         count(*) OVER () AS _n
+  FROM _rows)
+SELECT * EXCLUDE (_o, _n), _o <= floor(""" + str(TRAIN_FRACTION) + """ * _n) AS train
+FROM _numbered"""
+
 PLAYER_GAME_TABLE_SQL = "WITH " + TEAM_GAMES_CTE + """,
 _resolved AS (
   SELECT * EXCLUDE (_rn) FROM (
