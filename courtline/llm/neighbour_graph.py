@@ -103,6 +103,17 @@ def _nearest(lists: DataFrame) -> DataFrame:
                   "neighbour-lists")
 
 
+def _least_reachable(tied: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
+    """Smallest node that each left and each right node reaches inside a block."""
+    last = np.iinfo(np.int64).max
+    while True:
+        from_right = np.minimum(left, np.where(tied, right[None, :], last).min(1))
+        from_left = np.minimum(right, np.where(tied, from_right[:, None], last).min(0))
+        if (from_right == left).all() and (from_left == right).all():
+            return left, right
+        left, right = from_right, from_left
+
+
 def _count_links(table: pa.Table) -> pa.Table:
     """Links of one pair of blocks of each group: rows linked with and least node."""
     groups, side = table.column("component").to_numpy(), table.column("side").to_numpy()
@@ -113,13 +124,11 @@ def _count_links(table: pa.Table) -> pa.Table:
         left, right = at[side[at] == 1], at[side[at] == 2]
         if len(left) == 0 or len(right) == 0:
             continue
-        links = _unit(table.take(left)) @ _unit(table.take(right)).T >= LINK
-        links &= nodes[left][:, None] != nodes[right][None, :]
-        least = np.where(links, nodes[right][None, :], np.iinfo(np.int64).max).min(1)
-        # Each right node is also tied to the first left one, which joins all that share it.
-        tied = np.where(links.any(0), nodes[left][links.argmax(0)], nodes[right])
-        out.append(np.column_stack([nodes[left], links @ rows[right], np.minimum(least, nodes[left])]))
-        out.append(np.column_stack([nodes[right], np.zeros(len(right), np.int64), tied]))
+        same = nodes[left][:, None] == nodes[right][None, :]
+        links = (_unit(table.take(left)) @ _unit(table.take(right)).T >= LINK) & ~same
+        least = _least_reachable(links | same, nodes[left], nodes[right])
+        out.append(np.column_stack([nodes[left], links @ rows[right], least[0]]))
+        out.append(np.column_stack([nodes[right], np.zeros(len(right), np.int64), least[1]]))
     done = np.concatenate(out)
     return pa.table({"node": done[:, 0], "links": done[:, 1], "other": done[:, 2]})
 

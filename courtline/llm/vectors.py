@@ -24,6 +24,7 @@ def common_size(vectors: DataFrame, name: str) -> int:
 
 def matrix(table: pa.Table, name: str) -> np.ndarray:
     """A list column as a matrix in double precision, one row per list."""
-    flat = pa.concat_arrays([c.flatten() for c in table.column(name).chunks]) \
-        if table.num_rows else pa.array([], pa.float64())
+    if table.num_rows == 0:
+        return np.zeros((0, 0))
+    flat = pa.concat_arrays([c.flatten() for c in table.column(name).chunks])
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(table.num_rows, -1)
