@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from courtline.llm.storage import corpus_table
+from courtline.llm.storage import corpus_table, sliced
 from courtline.llm.words import to_bytes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -161,7 +161,7 @@ def encode(df: DataFrame, rank_path: str, key: str = "doc_id", text: str = "text
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model, lengths = shared.value
         encoder = _encoder(model)
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column(1).to_pylist()
             packed = encoder.encode(texts)
             columns = [batch.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
@@ -189,7 +189,7 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [None if ids is None else
                      b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
                      for ids in batch.column("ids").to_pylist()]

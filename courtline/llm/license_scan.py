@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.storage import corpus_table
+from courtline.llm.storage import corpus_table, sliced
 from courtline.llm.words import to_bytes
 
 # Usual short notices by license family.
@@ -134,7 +134,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             found = [(row, nth, *hit) for row, text in enumerate(batch.column(1).to_pylist())
                      for nth, words in enumerate(paragraphs(text)) if (hit := model.classify(words))]
             row, nth, family, p, share = map(list, zip(*found)) if found else ([],) * 5

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
-from courtline.llm.storage import corpus_table, stored
+from courtline.llm.storage import corpus_table, sliced, stored
 from courtline.llm.words import WordHashes, shingle_set, split_words
 
 SIMILARITY_PERCENT = 85
@@ -72,7 +72,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for batch in batches:
+    for batch in sliced(batches):
         sizes, nodes, bands, packed = [], [], [], []
         for text in batch.column("text").to_pylist():
             shingles = shingle_set(hashes.of(split_words(text)))

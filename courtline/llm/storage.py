@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.session import new_run_dir
@@ -21,3 +24,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``<root>/<name>.parquet``, a file or a folder of parts."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a worker unpacks few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.storage import corpus_table, stored
+from courtline.llm.storage import corpus_table, sliced, stored
 from courtline.llm.words import to_bytes
 
 RADIUS = 3
@@ -77,7 +77,7 @@ def remove_chunks(text: bytes, repeated: set[int], min_words: int = MIN_WORDS) -
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         ids, rows = batch.column(0).to_numpy(zero_copy_only=False), []
         for text in batch.column(1).to_pylist():
             data = to_bytes(text)
@@ -89,7 +89,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         texts, removed = [], []
         for text, repeated in zip(batch.column("text").to_pylist(),
                                   batch.column("repeated").to_pylist()):
