@@ -30,7 +30,7 @@ from courtline.sources.payloads import (PAYLOAD_COUNT_STATS, parse_payloads,
                                         payload_date)
 from courtline.sources.schemas import (PLAYER_ADVANCED, PLAYER_BOX, TEAM_BOX,
                                        TABLE_SCHEMAS)
-from courtline.sources.tables import LeagueTables, table_path
+from courtline.sources.tables import LeagueTables, is_absent, read_target, table_path
 
 # Target tables, the column holding their game id and the payload endpoint
 # whose lines fill them.
@@ -250,7 +250,9 @@ class BoxTarget:
         try:
             runs = spark.read.option("recursiveFileLookup", "true") \
                 .json(f"{self.area}/commits").select("run").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
             return []
         return sorted(r.run for r in runs)
 
@@ -261,8 +263,9 @@ class BoxTarget:
             try:
                 frames.append(spark.read.parquet(self.base).select(
                     [F.col(f.name).cast(f.dataType) for f in schema.fields]))
-            except AnalysisException:
-                pass
+            except AnalysisException as error:
+                if not is_absent(error):
+                    raise
         runs = self.committed(spark)
         if runs:
             frames.append(spark.read.schema(schema).parquet(
@@ -395,8 +398,8 @@ def box_payload_team_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _base_targets(t: LeagueTables) -> dict[str, DataFrame]:
-    return {"player_box": t.player_box, "team_box": t.team_box,
-            "player_advanced": t.player_advanced}
+    return {name: read_target(t.spark, t.root, name)
+            for name in ("player_box", "team_box", "player_advanced")}
 
 
 def missing_games_job(spark: SparkSession, root: str) -> DataFrame:
@@ -406,7 +409,8 @@ def missing_games_job(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_plan_job(spark: SparkSession, root: str) -> DataFrame:
     t = LeagueTables(spark, root)
-    return backfill_plan(t.game_schedule, t.player_box, t.team_box)
+    return backfill_plan(t.game_schedule, read_target(spark, root, "player_box"),
+                         read_target(spark, root, "team_box"))
 
 
 def pending_payloads_job(spark: SparkSession, root: str) -> DataFrame:

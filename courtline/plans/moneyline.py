@@ -167,28 +167,55 @@ def moneyline_splits(features: DataFrame) -> DataFrame:
         "game_id", F.coalesce("part", "split").alias("part"))
 
 
+def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
+    """The number of rounds with the least loss (the fewest on a tie), and
+    whether ``patience`` rounds in a row then failed to improve on it."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def fit_moneyline_model(features: DataFrame, parts: DataFrame, seed: int = 42,
-                        max_rounds: int = 300, min_leaf: int = 20) -> PipelineModel:
+                        max_rounds: int = 300, min_leaf: int = 20,
+                        patience: int = 20) -> PipelineModel:
     """Boosted trees on the 31 features: up to 300 rounds, depth 6, rate
-    0.03, row and feature sampling 0.8, stopping at the first round that
-    does not improve the validation loss.  MLlib has no leaf-weight penalty,
-    so a minimum of ``min_leaf`` games per leaf is the regulariser.  The
-    returned pipeline starts with the imputing scaler."""
+    0.03, row and feature sampling 0.8, stopping after ``patience`` rounds
+    without a lower validation loss and keeping the rounds up to the lowest.
+
+    MLlib's own stop has no patience, so the trees are fitted in growing
+    budgets and the losses of their rounds read afterwards; a seed gives the
+    same first trees under any budget.  MLlib has no leaf-weight penalty
+    either, so a minimum of ``min_leaf`` games per leaf is the regulariser.
+    The returned pipeline starts with the imputing scaler."""
     data = features.join(parts, "game_id").filter(F.col("part") != "test")
     data = data.withColumn("is_validation", F.col("part") == "validation") \
         .withColumn("label", F.col("home_win").cast("double")).persist()
     stats = training_statistics(data.filter(~F.col("is_validation")), FEATURES)
-    pipeline = Pipeline(stages=[
+    scaler = Pipeline(stages=[
         SQLTransformer(statement=standardizer_statement(stats)),
         VectorAssembler(inputCols=[f"{c}_z" for c in FEATURES], outputCol="features"),
-        GBTClassifier(maxIter=max_rounds, maxDepth=6, stepSize=0.03,
-                      subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                      validationIndicatorCol="is_validation", validationTol=0.0,
-                      minInstancesPerNode=min_leaf, seed=seed, labelCol="label"),
-    ])
-    model = pipeline.fit(data)
+    ]).fit(data)
+    ready = scaler.transform(data).select("is_validation", "label", "features").persist()
+    train, validation = ready.filter(~F.col("is_validation")), ready.filter("is_validation")
+    trees = GBTClassifier(maxDepth=6, stepSize=0.03, subsamplingRate=0.8,
+                          featureSubsetStrategy="0.8", minInstancesPerNode=min_leaf,
+                          seed=seed, labelCol="label")
+    budget, stopped = min(2 * patience, max_rounds), False
+    while True:
+        model = trees.fit(train, {trees.maxIter: budget})
+        rounds, stopped = best_round(model.evaluateEachIteration(validation), patience)
+        if stopped or budget == max_rounds:
+            break
+        budget = min(2 * budget, max_rounds)
+    if rounds < budget:
+        model = trees.fit(train, {trees.maxIter: rounds})
+    ready.unpersist()
     data.unpersist()
-    return model
+    return PipelineModel([*scaler.stages, model])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

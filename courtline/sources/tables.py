@@ -7,6 +7,7 @@ the Parquet scan and a schema drift raises instead of yielding nulls.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.sources.schemas import TABLE_SCHEMAS
@@ -37,6 +38,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
                       for f in schema.fields])
 
 
+def is_absent(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_target(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table that loads fill: empty while it is absent, but an error when it
+    is there and cannot be read with its declared columns."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as error:
+        if not is_absent(error):
+            raise
+        return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
 class LeagueTables:
     """Lazy accessors for the source tables under one root folder."""
 

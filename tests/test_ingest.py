@@ -100,3 +100,17 @@ def test_validation_rules_in_order(spark, sf01):
     counts = {r.rule: r["count"] for r in checked.groupBy("rule").count().collect()}
     assert set(counts) <= set(ingest.PLAYER_RULES) | {None}
     assert checked.filter(F.col("valid") != F.col("rule").isNull()).count() == 0
+
+
+def test_absent_target_is_empty_and_changed_one_fails(spark, tmp_path):
+    from courtline.sources.tables import read_target
+    assert read_target(spark, str(tmp_path), "team_box").count() == 0
+    spark.range(3).write.parquet(str(tmp_path / "team_box.parquet"))
+    with pytest.raises(ValueError, match="missing columns"):
+        read_target(spark, str(tmp_path), "team_box")
+
+
+def test_clock_reading_beyond_an_integer_is_null(spark):
+    from courtline.functions.clock import clock_seconds
+    texts = spark.createDataFrame([("99999999999:00",), ("36:12",), ("36.000000:12",)], "t string")
+    assert [r[0] for r in texts.select(clock_seconds(texts.t)).collect()] == [None, 2172, 2172]

@@ -139,3 +139,9 @@ def test_moneyline_model_reloads_and_beats_chance(spark, sf01):
     imp = [r.importance for r in top]
     assert all(v >= 0 for v in imp) and imp == sorted(imp, reverse=True)
     assert sum(imp) <= 1.0 + 1e-9
+
+
+def test_best_round_waits_before_it_stops():
+    assert ml.best_round([5, 4, 4.5, 4.4, 3, 3, 3.1], 3) == (5, False)
+    assert ml.best_round([5, 4, 4.5, 4.4, 4, 3], 3) == (2, True)
+    assert ml.best_round([5], 3) == (1, False)
