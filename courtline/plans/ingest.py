@@ -96,7 +96,7 @@ def payload_player_lines(chosen: DataFrame) -> DataFrame:
         F.col("side.t.teamTricode").alias("team_tricode"),
         F.col("p.position").alias("position"),
         F.col("p.statistics").alias("stats"),
-        "payload_id")
+        "payload_id", "fetched_at")
 
 
 def box_payload_ingest(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:

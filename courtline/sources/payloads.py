@@ -4,8 +4,9 @@ A payload is usable when the fetch succeeded (HTTP 200) and its body parses
 as JSON carrying ``gameId``, ``homeTeam`` and ``awayTeam``.  The body is
 parsed with a declared schema and a corrupt-record column, so a cut-off
 body is recognised as broken instead of yielding a partial struct.
-Numbers are declared as doubles: a feed that writes ``12`` or ``12.0``
-parses either way, and integer columns are cast afterwards.
+Numbers are read as text and cast afterwards: a feed may write ``12``,
+``12.0`` or ``"12"``, and one value of the wrong type becomes null without
+costing the rest of its payload.
 """
 
 from __future__ import annotations
@@ -56,11 +57,18 @@ PAYLOAD_BODY = T.StructType([
 ])
 
 
+def _as_text(kind: T.DataType) -> T.DataType:
+    """``kind`` with text in place of every number."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in kind.fields])
+    return T.ArrayType(_as_text(kind.elementType)) if isinstance(kind, T.ArrayType) else _S
+
+
 def parse_body(body: Column) -> Column:
-    """The body parsed with ``PAYLOAD_BODY``; ``_corrupt`` holds the text of
-    a body that is not valid JSON for the schema."""
-    return F.from_json(body, PAYLOAD_BODY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """The body as ``PAYLOAD_BODY``; ``_corrupt`` holds the text of a body
+    that is not valid JSON or does not have the schema's nesting."""
+    return F.from_json(body, _as_text(PAYLOAD_BODY), {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).try_cast(PAYLOAD_BODY)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -68,7 +76,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     usable payload, ``http`` for a failed fetch, ``parse`` for a body that is
     missing, broken or lacks the game id or either team."""
     doc = F.col("doc")
-    parsed_ok = (doc.isNotNull() & doc[CORRUPT].isNull() & doc["gameId"].isNotNull()
+    is_json = doc[CORRUPT].isNull() | F.try_parse_json("body").isNotNull()
+    parsed_ok = (doc.isNotNull() & is_json & doc["gameId"].isNotNull()
                  & doc["homeTeam"].isNotNull() & doc["awayTeam"].isNotNull())
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http")
               .when(~parsed_ok, "parse"))

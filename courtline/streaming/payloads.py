@@ -1,15 +1,12 @@
 """Landed payloads as a stream: player lines kept current per game and
 endpoint, rejects appended as they arrive.
 
-Two queries share the source.  The first keeps, in Spark's state store, the
-winning payload of every (game_id, endpoint) - the usable payload fetched
-last, ties to the lowest id - as a streaming ``max_by`` aggregation in
-update mode; each micro-batch writes the lines of the games whose winner it
-saw change to an upsert log.  The second appends rejected payloads to a
+Two queries share the source.  The first writes, per micro-batch, the lines
+of the payload that wins each (game_id, endpoint) of the batch - the usable
+payload fetched last, ties to the lowest id - to an upsert log, and readers
+keep the winner over all batches.  So a late payload finds its place without
+any state held between batches.  The second appends rejected payloads to a
 file sink.  Both resume from their checkpoints after a stop.
-
-The state holds one payload per game and endpoint and has no watermark:
-a late payload must still be able to replace an older one.
 """
 
 from __future__ import annotations
@@ -17,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.plans.ingest import LINE_COLUMNS, payload_player_lines
-from courtline.sources.payloads import parse_body, parse_payloads
+from courtline.plans.ingest import LINE_COLUMNS, choose_payloads, payload_player_lines
+from courtline.sources.payloads import parse_payloads
 from courtline.sources.schemas import BOX_PAYLOADS
 from courtline.streaming.upserts import current_rows, write_batch
 
@@ -43,18 +40,17 @@ def start_payload_ingest(spark: SparkSession, source: str, out: str,
     """Start both queries; returns them.  ``out`` holds ``lines/``,
     ``rejects/`` and the two checkpoints."""
     parsed = parse_payloads(payload_stream(spark, source, files_per_trigger))
-    winners = parsed.filter(F.col("reason").isNull()).groupBy(*LINE_KEYS).agg(
-        F.max_by(F.struct("payload_id", "fetched_at", "body"),
-                 F.struct(F.col("fetched_at"), -F.col("payload_id"))).alias("_w"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        chosen = batch.select(*LINE_KEYS, "_w.payload_id", "_w.fetched_at",
-                              parse_body(F.col("_w.body")).alias("doc"))
-        write_batch(payload_player_lines(chosen).select(*LINE_COLUMNS),
-                    f"{out}/lines", batch_id)
+        chosen = choose_payloads(batch)
+        # One row without a player for each payload: it replaces older lines
+        # even where the payload lists nobody.
+        marks = chosen.select(*LINE_KEYS, "payload_id", "fetched_at")
+        lines = payload_player_lines(chosen).select(*LINE_COLUMNS, "payload_id", "fetched_at")
+        write_batch(lines.unionByName(marks, allowMissingColumns=True), f"{out}/lines", batch_id)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    lines_q = winners.writeStream.outputMode("update").foreachBatch(upsert) \
+    lines_q = parsed.writeStream.foreachBatch(upsert) \
         .option("checkpointLocation", f"{out}/_checkpoints/lines") \
         .trigger(**trigger).start()
     rejects_q = parsed.filter(F.col("reason").isNotNull()).select(
@@ -69,13 +65,14 @@ def start_payload_ingest(spark: SparkSession, source: str, out: str,
 def current_lines(spark: SparkSession, out: str) -> DataFrame:
     """Player lines of the current winner of every game and endpoint.
 
-    A game's lines are replaced as a whole: every row of the newest batch
-    that touched (game_id, endpoint) is kept, older batches' rows dropped.
+    A game's lines are replaced as a whole: all rows of the payload that wins
+    (game_id, endpoint) are kept, those of others dropped.
     """
-    rows = current_rows(spark, f"{out}/lines", LINE_KEYS)
+    rows = current_rows(spark, f"{out}/lines", LINE_KEYS,
+                        [F.col("fetched_at"), -F.col("payload_id")])
     if rows is None:
         return spark.createDataFrame([], LINES_SCHEMA)
-    return rows.select(*LINE_COLUMNS)
+    return rows.filter("position_in_team IS NOT NULL").select(*LINE_COLUMNS)
 
 
 def run_payload_ingest(spark: SparkSession, source: str, out: str,

@@ -3,16 +3,19 @@
 Each micro-batch writes the rows it changes to ``<folder>/batch_id=<n>``
 with mode overwrite, so a batch that Spark replays after a failure replaces
 its own earlier attempt instead of adding to it.  Readers keep, per key,
-only the rows of the newest batch that touched the key.
+only the rows that come last in an order, by default those of the newest batch
+that touched the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from courtline.sources.tables import is_absent
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -20,12 +23,16 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def current_rows(spark: SparkSession, folder: str, keys: Sequence[str],
-                 schema=None) -> DataFrame | None:
-    """Rows of the newest batch per key; None before the first batch."""
+                 order: Sequence[Column] = ()) -> DataFrame | None:
+    """Rows per key with the greatest ``order``, then of the newest batch;
+    None before the first batch."""
     try:
         log = spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_absent(error):
+            raise
         return None
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return log.withColumn("_newest", newest) \
-        .filter(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
+    place = F.struct(*order, F.col("batch_id"))
+    return log.withColumn("_place", place) \
+        .withColumn("_last", F.max("_place").over(Window.partitionBy(*keys))) \
+        .filter(F.col("_place") == F.col("_last")).drop("_place", "_last", "batch_id")

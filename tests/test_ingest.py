@@ -114,3 +114,19 @@ def test_clock_reading_beyond_an_integer_is_null(spark):
     from courtline.functions.clock import clock_seconds
     texts = spark.createDataFrame([("99999999999:00",), ("36:12",), ("36.000000:12",)], "t string")
     assert [r[0] for r in texts.select(clock_seconds(texts.t)).collect()] == [None, 2172, 2172]
+
+
+def test_mistyped_values_are_null_and_the_payload_stays(spark):
+    # Made-up payloads for the test: text where numbers belong, a number in
+    # quotes, and a player list that is no list.
+    body = ('{"gameId":"g","gameDate":"2023-11-01","homeTeam":{"teamId":1,"players":['
+            '{"personId":7,"statistics":{"points":"12","fieldGoalsAttempted":"many"}},'
+            '{"personId":8,"statistics":{"points":3,"fieldGoalsAttempted":2.0}}]},'
+            '"awayTeam":{"teamId":2,"players":"none"}}')
+    df = spark.createDataFrame([(1, "g", "traditional", dt.datetime(2024, 1, 1), 200, body)],
+                               "payload_id long, game_id string, endpoint string, "
+                               "fetched_at timestamp, http_status int, body string")
+    lines, rejects = ingest.box_payload_ingest(df)
+    got = sorted((r.person_id, r.points, r.field_goals_attempted) for r in lines.collect())
+    assert got == [(7, 12.0, None), (8, 3.0, 2.0)]
+    assert rejects.count() == 0

@@ -3,6 +3,7 @@ in which rows arrive, and resume from their checkpoints after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from courtline.plans import ingest
@@ -48,3 +49,15 @@ def test_team_form_stream_equals_batch_after_stops(spark, sf01):
             tf.run_team_form(spark, f"{scratch}/src/*", t.game_schedule, out, files_per_trigger=1)
     got = tf.run_team_form(spark, f"{scratch}/src/*", t.game_schedule, out, files_per_trigger=1)
     assert _sorted(got) == _sorted(want)
+
+
+def test_later_payload_without_players_replaces_lines(spark, tmp_path):
+    # Made-up payloads for the test; an older one arrives last.
+    body = '{"gameId":"g","homeTeam":{"teamId":1,"players":[%s]},"awayTeam":{"teamId":2,"players":[]}}'
+    schema = "payload_id long, game_id string, endpoint string, fetched_at timestamp, http_status int, body string"
+    landed = [(1, 5, '{"personId":7}'), (2, 9, ""), (3, 6, '{"personId":7},{"personId":8}')]
+    for payload_id, day, players in landed:
+        row = (payload_id, "g", "traditional", dt.datetime(2024, 1, day), 200, body % players)
+        spark.createDataFrame([row], schema).write.parquet(f"{tmp_path}/src/f{payload_id}")
+        got = sp.run_payload_ingest(spark, f"{tmp_path}/src/*", f"{tmp_path}/out")
+        assert got.count() == (1 if payload_id == 1 else 0)
