@@ -96,7 +96,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
         (F.col("_on") + F.sum("neg").over(within)).alias("fp"),
         (F.col("_op") + F.sum("pos").over(within)).alias("tp"))
     area = pts.groupBy("_b").agg(
-        F.sum(F.col("neg") * (F.lit(2) * F.col("tp") - F.col("pos"))).alias("_a"),
+        F.sum(F.col("neg").cast("double") * (F.lit(2) * F.col("tp") - F.col("pos"))).alias("_a"),
         F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"))
     area = area.select("_b", "n_pos", "n_neg",
                        F.sum("_a").over(Window.partitionBy()).alias("_area"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -27,8 +28,9 @@ from courtline.operators.pairing import pair_sides
 from courtline.plans.cleaning import (CURRENT_TEAM_BOX_CTE, FINAL_GAMES_CTE,
                                       TEAM_GAMES_CTE, current_team_box,
                                       current_team_lines, written_team_games)
-from courtline.session import work_root
-from courtline.sources.tables import LeagueTables
+from courtline.plans.diagnostics import calibration_table, classification_report
+from courtline.session import new_run_dir, work_root
+from courtline.sources.tables import LeagueTables, is_absent, table_path
 
 ORDER = ["game_date", "game_id"]
 FORM_STATS = ["pts", "fg_pct", "fg3_pct", "ft_pct", "trb", "ast", "stl", "blk", "tov"]
@@ -224,31 +226,42 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("p", vector_to_array("probability")[1])
 
 
-def model_path(spark: SparkSession, name: str, root: str) -> str:
-    """Where the model trained on the tables under ``root`` is stored."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/models/{name}/{tag}"
+def model_index(spark: SparkSession, root: str) -> str:
+    """The table that lists the models trained on the tables under ``root``,
+    a new one whenever a file of these tables changes."""
+    files = [spark.read.parquet(table_path(root, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        for name in ("team_box", "game_schedule")]
+    version = scalar_row(files[0].union(files[1]).distinct().agg(
+        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")
+              .cast("decimal(38,0)")).alias("v")))["v"]
+    tag = hashlib.sha1(f"{root.rstrip('/')} {version}".encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/models/moneyline-index/{tag}"
 
 
 def train_and_store(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
-    t = LeagueTables(spark, root)
-    features = moneyline_features(current_team_lines(t.team_box, t.game_schedule))
-    parts = moneyline_splits(features)
-    model = fit_moneyline_model(features, parts)
-    path = model_path(spark, "moneyline", root)
-    model.write().overwrite().save(path)
+    """Train the money-line model, save it to a new folder and list it; a save
+    that stops half way is never listed."""
+    index, features = model_index(spark, root), _features(spark, root)
+    model = fit_moneyline_model(features, moneyline_splits(features))
+    path = new_run_dir(spark, "models/moneyline")
+    model.write().save(path)
+    spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved")) \
+        .write.mode("append").parquet(index)
     return model, path
 
 
 def stored_model(spark: SparkSession, root: str) -> PipelineModel:
-    """Load the stored money-line model, training and storing it first when
-    there is none yet."""
-    path = model_path(spark, "moneyline", root)
+    """Load the money-line model last trained on the tables as they are now,
+    training and storing it first when there is none yet."""
     try:
-        return PipelineModel.load(path)
-    except Exception:
-        train_and_store(spark, root)
-        return PipelineModel.load(path)
+        last = spark.read.schema("path string, saved timestamp") \
+            .parquet(model_index(spark, root)).orderBy(F.desc("saved")).first()
+    except AnalysisException as error:
+        if not is_absent(error):
+            raise
+        last = None
+    return PipelineModel.load(last["path"] if last else train_and_store(spark, root)[1])
 
 
 def feature_importance(model: PipelineModel, top: int = 15) -> DataFrame:
@@ -300,16 +313,29 @@ def standardized_features_job(spark: SparkSession, root: str) -> DataFrame:
     return standardized_features(features, val.filter(F.col("part") == "train").select("game_id"))
 
 
+def _test_scores(spark: SparkSession, root: str, model: PipelineModel) -> DataFrame:
+    features = _features(spark, root)
+    test = moneyline_splits(features).filter(F.col("part") == "test")
+    return score(model, features.join(test, "game_id", "left_semi"))
+
+
 def moneyline_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Train, store, reload and score the test games with the reloaded model."""
     _, path = train_and_store(spark, root)
-    model = PipelineModel.load(path)
-    features = _features(spark, root)
-    test = features.join(moneyline_splits(features).filter(F.col("part") == "test"),
-                         "game_id", "left_semi")
-    scored = score(model, test)
-    return scored.select("game_id", "home_win", "p",
-                         (F.col("p") >= 0.5).cast("int").alias("prediction"))
+    return _test_scores(spark, root, PipelineModel.load(path)).select(
+        "game_id", "home_win", "p", (F.col("p") >= 0.5).cast("int").alias("prediction"))
+
+
+def moneyline_model_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, log loss and area under the ROC curve on the test games."""
+    scored = _test_scores(spark, root, stored_model(spark, root))
+    return classification_report(scored.select(F.col("home_win").alias("y"), "p"))
+
+
+def moneyline_calibration_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against actual home-win rates of the test games, in five bins."""
+    scored = _test_scores(spark, root, stored_model(spark, root))
+    return calibration_table(scored.select(F.col("home_win").alias("y"), "p"))
 
 
 def moneyline_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:

@@ -133,6 +133,11 @@ def test_moneyline_model_reloads_and_beats_chance(spark, sf01):
     assert acc > majority - 0.01
     assert _auc(list(loaded.values())) > 0.55
 
+    report = ml.moneyline_model_report_job(spark, sf01).first()
+    assert (report["rows"], report["accuracy"]) == (len(ys), pytest.approx(acc))
+    assert report["auc"] == pytest.approx(_auc(list(loaded.values())))
+    assert sum(r["count"] for r in ml.moneyline_calibration_job(spark, sf01).collect()) == len(ys)
+
     top = ml.feature_importance(PipelineModel.load(path)).orderBy("rank").collect()
     assert [r.rank for r in top] == list(range(1, 16))
     assert len({r.feature for r in top}) == 15 and {r.feature for r in top} <= set(ml.FEATURES)
