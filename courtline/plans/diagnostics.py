@@ -195,18 +195,18 @@ def threshold_counts(scored: DataFrame, thresholds: Sequence[float]) -> DataFram
                          "_n", "_pos")
     per_idx = spread.groupBy("idx").agg(F.sum("_n").alias("predicted"),
                                         F.sum("_pos").alias("true_pos"))
-    totals = scalar_row(per_idx.filter(F.col("idx") == 0).select(
-        F.col("predicted").alias("total"), F.col("true_pos").alias("positives")))
-    total = totals["total"] if totals else 0
-    positives = (totals["positives"] or 0) if totals else 0
-    spark = scored.sparkSession
-    g = spark.createDataFrame([(i + 1, float(t)) for i, t in enumerate(thresholds)],
-                              "idx int, threshold double")
+    # Every row reaches index 0, which therefore holds the totals.
+    g = scored.sparkSession.createDataFrame(list(enumerate([None, *map(float, thresholds)])),
+                                            "idx int, threshold double")
     out = g.join(per_idx, "idx", "left").fillna(0, subset=["predicted", "true_pos"])
-    return out.select("threshold", F.col("predicted").cast("long").alias("predicted"),
+
+    def of_all(c: str) -> Column:
+        return F.max(F.when(F.col("idx") == 0, F.col(c))).over(Window.partitionBy())
+    return out.select("idx", "threshold", F.col("predicted").cast("long").alias("predicted"),
                       F.col("true_pos").cast("long").alias("true_pos"),
-                      F.lit(total).cast("long").alias("total"),
-                      F.lit(positives).cast("long").alias("positives"))
+                      of_all("predicted").cast("long").alias("total"),
+                      of_all("true_pos").cast("long").alias("positives")) \
+        .filter(F.col("idx") > 0).drop("idx")
 
 
 def threshold_sweep(scored: DataFrame, lo: int = 30, hi: int = 79) -> DataFrame:

@@ -12,6 +12,7 @@ model, the scaler and the feature list are stored and reloaded together.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -46,14 +47,15 @@ FORM_PRIORS = {"pts": 100.0, "fg_pct": 0.45, "fg3_pct": 0.35, "ft_pct": 0.75,
 FIRST_REST_DAYS = 3
 
 
-def trailing_team_form(lines: DataFrame, n: int = 10) -> DataFrame:
+def trailing_team_form(lines: DataFrame, n: int = 10, keep: Sequence[str] = ()) -> DataFrame:
     """Per team line: means of nine statistics and the win share over the
-    team's previous ``n`` lines, and days of rest (3 for the first line)."""
+    team's previous ``n`` lines, days of rest (3 for the first line), and the
+    line's own columns named in ``keep``."""
     w = previous_rows(["team_id"], ORDER, n)
     won = F.when(F.col("wl") == "W", 1.0).otherwise(0.0)
     prev_date = F.lag("game_date").over(Window.partitionBy("team_id").orderBy(*ORDER))
     return lines.select(
-        "game_id", "team_id", "game_date",
+        "game_id", "team_id", "game_date", *keep,
         *[F.avg(s).over(w).alias(f"{s}_roll") for s in FORM_STATS],
         F.avg(won).over(w).alias("win_rate_roll"),
         F.coalesce(F.datediff("game_date", prev_date),
@@ -73,10 +75,8 @@ def _with_calendar_and_diffs(df: DataFrame, date_col: str) -> DataFrame:
 def moneyline_features(lines: DataFrame, n: int = 10) -> DataFrame:
     """One row per game with exactly two current lines: both sides' form,
     home-minus-away differences, calendar features and the home-win label."""
-    form = trailing_team_form(lines, n)
-    sides = form.join(lines.select("game_id", "team_id", "matchup", "wl"),
-                      ["game_id", "team_id"])
-    sides = sides.withColumn("is_home", is_home_from_matchup(F.col("matchup"))) \
+    sides = trailing_team_form(lines, n, ["matchup", "wl"]) \
+        .withColumn("is_home", is_home_from_matchup(F.col("matchup"))) \
         .withColumn("win", (F.col("wl") == "W").cast("int"))
     paired = pair_sides(sides, "game_id", "is_home", "team_id",
                         ["team_id", "win", *SIDE_FEATURES], keep=["game_date"])

@@ -119,16 +119,20 @@ def team_form_lines(team_box: DataFrame, tg: DataFrame, n: int = FORM_WINDOW,
                           for s in OPP_STATS])
 
 
+def _opposing_form(team_box: DataFrame, tg: DataFrame) -> DataFrame:
+    """Team form keyed as the opponent of a game."""
+    return team_form_lines(team_box, tg).select(
+        F.col("game_id").alias("gameId"), F.col("team_id").alias("opp_team_id"),
+        *[F.col(f"{s}_rolling").alias(f"opp_{s}_rolling") for s in OPP_STATS])
+
+
 def opponent_form(lines: DataFrame, team_box: DataFrame, tg: DataFrame) -> DataFrame:
     """Per player line, the opposing team's trailing form in that game."""
     opp = tg.select(F.col("game_id").alias("gameId"), F.col("team_id").alias("teamId"),
                     F.col("opp_id").alias("opp_team_id"))
-    form = team_form_lines(team_box, tg).select(
-        F.col("game_id").alias("gameId"), F.col("team_id").alias("opp_team_id"),
-        *[F.col(f"{s}_rolling").alias(f"opp_{s}_rolling") for s in OPP_STATS])
     return lines.select("gameId", "teamId", "personId") \
         .join(opp, ["gameId", "teamId"], "left") \
-        .join(form, ["gameId", "opp_team_id"], "left") \
+        .join(_opposing_form(team_box, tg), ["gameId", "opp_team_id"], "left") \
         .select("gameId", "personId", "opp_team_id",
                 *[f"opp_{s}_rolling" for s in OPP_STATS])
 
@@ -167,9 +171,9 @@ def _error_summary(df: DataFrame, actual: str, forecast: str) -> list[Column]:
 def baseline_rows(lines: DataFrame) -> DataFrame:
     """Player lines with points and their trailing 15-line mean, both known,
     flagged ``train`` for the first 75% in (gameDate, gameId, personId)."""
-    form = player_form(lines).select("gameId", "personId", "points_rolling")
-    rows = lines.select("gameId", "personId", "gameDate", "points") \
-        .join(form, ["gameId", "personId"]) \
+    w = previous_rows(["personId"], PLAYER_ORDER, FORM_WINDOW)
+    rows = lines.select("gameId", "personId", "gameDate", "points",
+                        trailing_mean("points", w, FORM_MIN).alias("points_rolling")) \
         .filter(F.col("points").isNotNull() & F.col("points_rolling").isNotNull())
     return with_head_flag(rows, SPLIT_ORDER, TRAIN_FRACTION, name="train")
 
@@ -226,22 +230,31 @@ def player_points_features(lines: DataFrame, team_box: DataFrame,
                            tg: DataFrame) -> DataFrame:
     """The model table: baseline rows (points and their rolling mean known)
     with player form, opponent form, head-to-head form, rest days and
-    venue.  ``train`` flags the first 75% in (gameDate, gameId, personId)."""
-    lines = lines.repartition("personId")
-    form = player_form(lines)
-    opp = opponent_form(lines, team_box, tg).drop("opp_team_id")
-    h2h = head_to_head_form(lines, tg).drop("opp_team_id")
-    rest = player_rest_days(lines).drop("gameDate")
-    venue = tg.select(F.col("game_id").alias("gameId"), F.col("team_id").alias("teamId"),
-                      F.col("is_home").alias("home"))
-    rows = lines.select("gameId", "teamId", "personId", "gameDate", "points") \
-        .join(form, ["gameId", "personId"]) \
+    venue.  ``train`` flags the first 75% in (gameDate, gameId, personId).
+
+    The lines meet their game's sides once; all player histories are then
+    windows over one partitioning by player.  The rows are written before the
+    split, which reads its input more than once."""
+    sides = tg.select(F.col("game_id").alias("gameId"), F.col("team_id").alias("teamId"),
+                      F.col("opp_id").alias("opp_team_id"), F.col("is_home").alias("home"))
+    own = previous_rows(["personId"], PLAYER_ORDER, FORM_WINDOW)
+    met = previous_rows(["personId", "opp_team_id"], PLAYER_ORDER, H2H_WINDOW)
+    before = F.lag("gameDate").over(Window.partitionBy("personId").orderBy(*PLAYER_ORDER))
+    form = {f"{s}_rolling": trailing_mean(s, own, FORM_MIN) for s in FORM_STATS}
+    h2h = {f"{s}_player_vs_opp_rolling":
+           F.when(F.col("opp_team_id").isNotNull(), trailing_mean(s, met, H2H_MIN))
+           for s in FORM_STATS}
+    keys = ["gameId", "teamId", "personId", "gameDate", "points"]
+    rows = lines.join(sides, ["gameId", "teamId"], "left").select(
+        *keys, "opp_team_id", "home", F.datediff("gameDate", before).cast("int").alias("rest_days"),
+        *[value.alias(name) for name, value in (form | h2h).items()]) \
         .filter(F.col("points").isNotNull() & F.col("points_rolling").isNotNull()) \
-        .join(opp, ["gameId", "personId"], "left") \
-        .join(h2h, ["gameId", "personId"], "left") \
-        .join(rest, ["gameId", "personId"], "left") \
-        .join(venue, ["gameId", "teamId"], "left")
-    return with_head_flag(rows, SPLIT_ORDER, TRAIN_FRACTION, name="train")
+        .join(_opposing_form(team_box, tg), ["gameId", "opp_team_id"], "left") \
+        .select(*keys, *form, *[f"opp_{s}_rolling" for s in OPP_STATS], *h2h, "rest_days", "home")
+    path = new_run_dir(lines.sparkSession, "player_points_rows")
+    rows.write.mode("errorifexists").parquet(path)
+    return with_head_flag(lines.sparkSession.read.parquet(path), SPLIT_ORDER, TRAIN_FRACTION,
+                          name="train")
 
 
 def feature_columns(df: DataFrame) -> list[str]:

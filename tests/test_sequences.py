@@ -30,3 +30,20 @@ def test_udf_matches_single_sequence_pass(spark, cell):
     assert np.allclose(rev["g0"], sq.final_state(x[:1, ::-1, :], w)[0])
     p = sq.score_sequences(df, w).collect()
     assert all(0.0 <= r.p <= 1.0 for r in p)
+
+
+@pytest.mark.parametrize("cell, steps, gate_inputs, recurrent, hidden_bias, want", [
+    # tanh(1) = 0.761594, then tanh(0 + 0.5 * 0.761594).
+    ("tanh", [1, 0], [1], 0.5, [0], 0.363399),
+    # Gates stand at one half: cell 0.380797, then 0.190399 + 0.482014 = 0.672412.
+    ("lstm", [1, 2], [0, 0, 1, 0], 0, [0, 0, 0, 0], 0.293282),
+    # A half-open reset gate halves the hidden bias of 2, so the new states
+    # are tanh(1) and tanh(2), each mixed half and half with the old state.
+    ("gru", [0, 1], [0, 0, 1], 0, [0, 0, 2], 0.672412),
+])
+def test_cells_match_hand_computed_states(cell, steps, gate_inputs, recurrent, hidden_bias, want):
+    column = np.array(gate_inputs, float)[:, None]
+    w = sq.RecurrentWeights(cell, column, np.full(column.shape, float(recurrent)), np.zeros(len(column)),
+                            np.array(hidden_bias, float), np.ones(1), 0.0)
+    got = sq.final_state(np.array(steps, float).reshape(1, -1, 1), w)
+    assert got[0, 0] == pytest.approx(want, abs=1e-5)
