@@ -15,6 +15,7 @@ without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -29,28 +30,33 @@ ROUNDS = 3
 CONFIDENT = 0.98
 RIDGE = 1e-3
 SOURCE_BUCKETS = 8
+CONTENT_FEATURES, METADATA_FEATURES = 5, 4 + SOURCE_BUCKETS - 1
 
 
-def content_features() -> list[Column]:
-    """Measures of the text itself."""
+def measures() -> Column:
+    """All that the features need to know of a row, with each search of its text done once."""
     text = F.coalesce("text", F.lit(""))
-    words = F.split(text, r"\s+")
-    size = F.length(text) + 1
-    upper = F.regexp_count(text, F.lit("[A-Z]"))
-    symbols = F.regexp_count(text, F.lit(r"[#$%&*!|<>{}\[\]@~^=+_\\/]"))
-    variety = F.size(F.array_distinct(words)) / F.size(words)
-    return [F.sqrt(upper / size), F.sqrt(symbols / size), variety,
-            variety * F.log10(F.size(words).cast("double")), F.log10(size / F.size(words))]
+    counts = {"upper": "[A-Z]", "symbols": r"[#$%&*!|<>{}\[\]@~^=+_\\/]", "gaps": r"\s+", "breaks": "\n"}
+    return F.struct(F.length(text).alias("size"),
+                    F.size(F.array_distinct(F.split(text, r"\s+"))).alias("distinct"),
+                    *[F.regexp_count(text, F.lit(pattern)).alias(name) for name, pattern in counts.items()],
+                    F.pmod(F.xxhash64("source"), F.lit(SOURCE_BUCKETS)).alias("source"),
+                    F.coalesce(F.col("lang") == "en", F.lit(False)).alias("english"))
 
 
-def metadata_features() -> list[Column]:
-    """Measures of the page around the text."""
-    text = F.coalesce("text", F.lit(""))
-    lines = F.regexp_count(text, F.lit("\n")) + 1
-    size = F.log10(F.length(text) + F.lit(1.0))
-    bucket = F.pmod(F.xxhash64("source"), F.lit(SOURCE_BUCKETS))
-    return [size, size * size, F.log10(lines.cast("double")), F.coalesce((F.col("lang") == "en"), F.lit(False)),
-            *[bucket == i for i in range(SOURCE_BUCKETS - 1)]]
+def content_features(row: Column) -> list[Column]:
+    """The text itself, from its ``measures``."""
+    size, words = row["size"] + 1, row["gaps"] + 1
+    variety = row["distinct"] / words
+    return [F.sqrt(row["upper"] / size), F.sqrt(row["symbols"] / size), variety,
+            variety * F.log10(words.cast("double")), F.log10(size / words)]
+
+
+def metadata_features(row: Column) -> list[Column]:
+    """The page around the text, from its ``measures``."""
+    size = F.log10(row["size"] + F.lit(1.0))
+    return [size, size * size, F.log10((row["breaks"] + 1).cast("double")), row["english"],
+            *[row["source"] == i for i in range(SOURCE_BUCKETS - 1)]]
 
 
 class Logistic:
@@ -92,11 +98,19 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pools: list[np.ndarray]) ->
     return models
 
 
-def _features(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Features of the ``chosen`` ids, whose number is bounded."""
-    numbers = [F.array(*[f.cast("double") for f in view()]).alias(name)
-               for name, view in (("content", content_features), ("metadata", metadata_features))]
-    return docs.join(F.broadcast(chosen), "doc_id").select("good", *numbers)
+def _of_row(value: Callable[[Column], Column]) -> Column:
+    """``value`` of a row's ``measures``, which as an array's only item are taken once."""
+    return F.transform(F.array(measures()), value)[0]
+
+
+def _views(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Label and both views of the ``chosen`` ids, whose number is bounded."""
+    def features(row: Column) -> Column:
+        return F.array(*[f.cast("double") for f in content_features(row) + metadata_features(row)])
+
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("good", _of_row(features).alias("x")).toPandas()
+    x = np.array(rows["x"].tolist()).reshape(len(rows), CONTENT_FEATURES + METADATA_FEATURES)
+    return rows["good"].to_numpy(float), [x[:, :CONTENT_FEATURES], x[:, CONTENT_FEATURES:]]
 
 
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
@@ -110,25 +124,25 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     known = labels.where("doc_id is not null and quality is not null") \
         .groupBy("doc_id").agg(F.min("quality").alias("good"))
     order = F.xxhash64("doc_id")
-    labelled = _features(docs, known.orderBy(order).limit(MAX_LABELLED)).toPandas()
-    if labelled["good"].nunique() < 2:
+    y, views = _views(docs, known.orderBy(order).limit(MAX_LABELLED))
+    if len(set(y)) < 2:
         return F.lit(1.0)
     others = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti") \
         .distinct().orderBy(order).limit(MAX_UNLABELLED)
-    pool = _features(docs, others.withColumn("good", F.lit(None).cast("int"))).toPandas()
+    pools = _views(docs, others.withColumn("good", F.lit(None).cast("int")))[1]
 
-    y = labelled["good"].to_numpy(float)
-    views = [np.array(labelled[v].tolist()) for v in ("content", "metadata")]
-    pools = [np.array(pool[v].tolist()).reshape(len(pool), x.shape[1])
-             for v, x in zip(("content", "metadata"), views)]
     fit = np.arange(len(y)) % 4 != 0
     if min(len(set(y[fit])), len(set(y[~fit]))) < 2:
         fit = np.ones(len(y), bool)
     models = co_train([x[fit] for x in views], y[fit], pools)
     rest = ~fit if not fit.all() else fit
     both = Logistic(np.column_stack([m.logit(x[rest]) for m, x in zip(models, views)]), y[rest])
-    logit = both.column([models[0].column(content_features()), models[1].column(metadata_features())])
-    return 1 / (1 + F.exp(-logit))
+
+    def score(row: Column) -> Column:
+        views = models[0].column(content_features(row)), models[1].column(metadata_features(row))
+        return 1 / (1 + F.exp(-both.column(list(views))))
+
+    return _of_row(score)
 
 
 def score_quality_job(spark: SparkSession, root: str) -> DataFrame:

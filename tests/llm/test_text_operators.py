@@ -87,6 +87,21 @@ def test_near_duplicates_match_all_pairs(spark, corpus, block, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(spark):
+    """All pages share a third of their shingles; only the edited copies are links."""
+    rng = random.Random(12)
+    template = [f"t{i}" for i in range(136)]
+    pages = [template + [f"w{rng.random()}" for _ in range(122)] for _ in range(600)]
+    for copied in range(0, 600, 60):
+        edited = list(pages[copied])
+        for at in (20, 90, 200):
+            edited[at] = f"e{copied}"
+        pages.append(edited)
+    found = minhash_dedup.near_duplicates(frame(spark, [" ".join(p) for p in pages]))
+    assert {r["doc_id"]: r["component_id"] for r in found.where("not kept").collect()} \
+        == {600 + i: 60 * i for i in range(10)}
+
+
 def test_byte_bpe_equals_the_reference_library_and_round_trips(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     ranks = {t: i for i, t in enumerate(byte_bpe.read_ranks(path))}
