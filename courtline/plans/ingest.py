@@ -277,11 +277,17 @@ class BoxTarget:
             out = out.unionByName(f)
         return out
 
-    def append(self, spark: SparkSession, rows: DataFrame, games: int) -> None:
+    def append(self, spark: SparkSession, rows: DataFrame) -> int:
+        """Add ``rows`` and return the number of their games.  Readers see
+        only committed runs, and a run without rows is not committed."""
         run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(f"{self.area}/parts/{run}")
-        spark.createDataFrame([(run, games)], "run string, games long") \
-            .coalesce(1).write.mode("errorifexists").json(f"{self.area}/commits/{run}")
+        part = f"{self.area}/parts/{run}"
+        rows.write.mode("errorifexists").parquet(part)
+        games = loaded_game_ids(spark.read.schema(rows.schema).parquet(part), TARGET_KEYS[self.name]).count()
+        if games:
+            spark.createDataFrame([(run, games)], "run string, games long") \
+                .coalesce(1).write.mode("errorifexists").json(f"{self.area}/commits/{run}")
+        return games
 
 
 def league_targets(root: str | None, area: str) -> dict[str, BoxTarget]:
@@ -311,23 +317,20 @@ def incremental_box_load(spark: SparkSession, payloads: DataFrame,
     chosen = spark.read.parquet(snapshot)
     counts = []
     for name, target in targets.items():
-        current = target.read(spark)
-        key = TARGET_KEYS[name]
-        before = loaded_game_ids(current, key).count()
-        pending = pending_payloads(chosen, {name: current}).select("game_id")
+        # The ids are counted and joined; one written copy saves a second scan.
+        path = new_run_dir(spark, "loaded_games")
+        loaded_game_ids(target.read(spark), TARGET_KEYS[name]).write.mode("errorifexists").parquet(path)
+        held = spark.read.parquet(path)
         mine = chosen.filter(F.col("endpoint") == TARGET_ENDPOINT[name]) \
-            .join(pending, "game_id", "left_semi")
+            .join(held, "game_id", "left_anti")
         if name == "team_box":
             rows = team_box_rows(payload_team_lines(mine), loaded_at)
         elif name == "player_box":
             rows = player_box_rows(payload_player_lines(mine), loaded_at)
         else:
             rows = player_advanced_rows(payload_player_lines(mine), loaded_at)
-        added = rows.select(key).distinct().count()
-        if added:
-            target.append(spark, rows, added)
-        after = loaded_game_ids(target.read(spark), key).count()
-        counts.append((name, before, added, after))
+        before, added = held.count(), target.append(spark, rows)
+        counts.append((name, before, added, before + added))
     return spark.createDataFrame(
         counts, "target string, games_before long, games_added long, games_after long")
 

@@ -16,6 +16,8 @@ and number rows only inside a date (see ``operators.ordering``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from courtline.operators.dedup import latest_per_key
 from courtline.operators.history import previous_rows, trailing_mean
 from courtline.operators.ordering import with_head_flag, with_ordinal
 from courtline.plans.cleaning import (_PLAYER_TIE_ORDER, TEAM_GAMES_CTE, current_player_box,
-                                      current_team_box, player_lines, team_games)
+                                      current_team_box, nan_to_null, player_lines, team_games)
 from courtline.session import new_run_dir
 from courtline.sources.schemas import (PLAYER_ADVANCED_STATS,
                                        PLAYER_TRADITIONAL_STATS)
@@ -184,13 +186,40 @@ def rolling_points_baseline_report(lines: DataFrame) -> DataFrame:
     return test.agg(*_error_summary(test, "points", "points_rolling"))
 
 
+def _test_sums(rows: DataFrame) -> DataFrame:
+    """Counts and sums of ``_se`` over each ``n``'s test rows, the last 25% in
+    (gameDate, gameId, personId).
+
+    Whole dates are summed before any shuffle.  The split of an ``n`` falls into
+    one date and there into one game, so single games are looked at for one date
+    of each ``n``, and single lines for one game.  Where the split parts lines of
+    one player in one game, they count with their mean.
+    """
+    sums = [F.count(F.lit(1)).alias("_n"), F.sum("_se").alias("_sum")]
+    whole = Window.partitionBy("n")
+    found, keys, left = [], ["n"], None
+    for key in SPLIT_ORDER:
+        before = whole.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        cells = rows.groupBy("n", key).agg(*sums) if left is None else \
+            rows.join(F.broadcast(left), keys).groupBy("n", *keys[1:], key, "_left").agg(*sums)
+        head = F.floor(F.sum("_n").over(whole) * F.lit(TRAIN_FRACTION)) if left is None else F.col("_left")
+        cells = cells.withColumn("_left", head - F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        found.append(cells.filter(F.col("_left") <= 0).select("n", "_n", "_sum"))
+        keys.append(key)
+        split = cells.filter((F.col("_left") > 0) & (F.col("_left") < F.col("_n")))
+        left = split.select(*keys, "_left")
+    parted = F.col("_n") - F.col("_left")
+    found.append(split.select("n", parted.alias("_n"), (F.col("_sum") / F.col("_n") * parted).alias("_sum")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def window_sweep(lines: DataFrame, max_n: int = 81) -> DataFrame:
     """Test RMSE of forecasting points by the mean of the previous N lines,
     for N = 1..max_n, each N on its own rows and its own 75/25 split.
 
     Means come from differences of running sums (exact for point counts), so
     all sizes cost one window pass; rows are then expanded to one row per
-    usable size and split per size from a (size, date) histogram.
+    usable size and summed per size and date, from which each size is split.
     """
     order = Window.partitionBy("personId").orderBy(*PLAYER_ORDER)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -205,8 +234,8 @@ def window_sweep(lines: DataFrame, max_n: int = 81) -> DataFrame:
         fc.append(F.when(F.col("_c") - c_k == k, (F.col("_s") - s_k) / k))
     wide = base.select("gameId", "personId", "gameDate", "points",
                        F.array(*fc).alias("_fc")).filter(F.col("points").isNotNull())
-    # The split reads these rows three times (histogram, whole dates, the
-    # cut date); writing them once keeps the 162 lag expressions to one pass.
+    # The split reads these rows three times (all dates, the cut date, the
+    # cut game); writing them once keeps the 162 lag expressions to one pass.
     spark = lines.sparkSession
     path = new_run_dir(spark, "window_sweep_forecasts")
     wide.write.mode("errorifexists").parquet(path)
@@ -216,9 +245,8 @@ def window_sweep(lines: DataFrame, max_n: int = 81) -> DataFrame:
         .filter(F.col("forecast").isNotNull()) \
         .select((F.col("_i") + 1).cast("int").alias("n"), "gameId", "personId",
                 "gameDate", ((F.col("forecast") - F.col("points")) ** 2).alias("_se"))
-    split = with_head_flag(rows, SPLIT_ORDER, TRAIN_FRACTION, name="train", groups=["n"])
-    per_n = split.filter(~F.col("train")).groupBy("n").agg(
-        F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg("_se")).alias("rmse"))
+    per_n = _test_sums(rows).groupBy("n").agg(
+        F.sum("_n").alias("test_rows"), F.sqrt(F.sum("_sum") / F.sum("_n")).alias("rmse"))
     rank = Window.orderBy("rmse", "n")
     return per_n.select("n", "test_rows", "rmse",
                         (F.row_number().over(rank) == 1).alias("best"))
@@ -323,18 +351,25 @@ def head_to_head_form_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_rest_days_job(spark: SparkSession, root: str) -> DataFrame:
-    _, lines, _ = _inputs(spark, root)
-    return player_rest_days(lines)
+    box = LeagueTables(spark, root).player_box.filter(F.col("personId") != 0)
+    return player_rest_days(current_player_box(
+        box.select("gameId", "teamId", "personId", "gameDate", "loadedAt")))
+
+
+def _scored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Points of resolved, current player lines, without the advanced feed.
+
+    The other columns are read as well: they break ties between deliveries."""
+    box = LeagueTables(spark, root).player_box.filter(F.col("personId") != 0)
+    return current_player_box(box).select("gameId", "teamId", "personId", "gameDate", nan_to_null("points"))
 
 
 def rolling_points_baseline_report_job(spark: SparkSession, root: str) -> DataFrame:
-    _, lines, _ = _inputs(spark, root)
-    return rolling_points_baseline_report(lines)
+    return rolling_points_baseline_report(_scored_lines(spark, root))
 
 
 def window_sweep_job(spark: SparkSession, root: str) -> DataFrame:
-    _, lines, _ = _inputs(spark, root)
-    return window_sweep(lines)
+    return window_sweep(_scored_lines(spark, root))
 
 
 def written_player_points_features(spark: SparkSession, root: str) -> DataFrame:

@@ -46,11 +46,11 @@ def test_restart_after_stop_matches_clean_run(spark, sf01, monkeypatch):
     stopped = ingest.league_targets(sf01, new_run_dir(spark, "stopped"))
     original = ingest.BoxTarget.append
 
-    def stop_after_parts(self, spark_, rows, games):
+    def stop_after_parts(self, spark_, rows):
         if self.name == "team_box":
             rows.write.parquet(f"{self.area}/parts/unfinished")
             raise RuntimeError("stopped before the commit")
-        original(self, spark_, rows, games)
+        return original(self, spark_, rows)
 
     monkeypatch.setattr(ingest.BoxTarget, "append", stop_after_parts)
     with pytest.raises(RuntimeError):
