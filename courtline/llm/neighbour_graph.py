@@ -6,13 +6,19 @@
 3. NN-descent refines the lists: each node meets its neighbours' neighbours
    and keeps the nearest, until a round changes nothing.  Neighbours under
    the ``REACH`` cosine are left out, since they cannot lead to a link.
-4. A list is saturated when all its entries are links.  Lists are therefore
-   enlarged to the whole connected group before links are counted: a group is
-   compared in blocks, which report counts and a spanning forest, not pairs.
+4. A list is saturated when all its entries are links, and may then hide links
+   with other groups.  Nodes with such lists look for links outside their own
+   connected group, and groups merge, until no list is saturated any more.
+5. An audit compares sampled nodes with all others.  When it finds links between
+   groups, all nodes meet again in new blocks, and another sample is audited.
+6. Links are counted over whole groups: a group is compared in blocks, which
+   report counts and a spanning forest, not pairs.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +35,8 @@ TREES = 10
 LEAF = 512
 BLOCK = 2048
 MAX_ROUNDS = 8
+AUDITED = 256
+_LOG = logging.getLogger(__name__)
 
 
 def _unit(table: pa.Table) -> np.ndarray:
@@ -40,8 +48,8 @@ def _signs(size: int, bits: int, tree: int) -> np.ndarray:
     return np.random.default_rng([size, tree]).standard_normal((size, max(bits, 1)))
 
 
-def _planter(leaves: dict[int, int]):
-    """Give each vector its leaf in every tree."""
+def _planter(leaves: dict[int, int], grove: int):
+    """Give each vector its leaf in every tree of one grove."""
     def plant(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -51,7 +59,7 @@ def _planter(leaves: dict[int, int]):
                 rows = np.flatnonzero(sizes == size)
                 vectors, bits = matrix(table.take(rows), "vector"), leaves[int(size)]
                 for tree in range(TREES if bits else 1):
-                    side = (vectors @ _signs(size, bits, tree) > 0)[:, :bits]
+                    side = (vectors @ _signs(size, bits, grove * (TREES + 1) + tree) > 0)[:, :bits]
                     codes[rows, tree] = (side * (1 << np.arange(bits))).sum(1) * TREES + tree
                 if not bits:
                     codes[rows] = 0
@@ -60,22 +68,37 @@ def _planter(leaves: dict[int, int]):
     return plant
 
 
-def _first_lists(table: pa.Table) -> pa.Table:
-    """The nearest few of each vector in one leaf, block by block along a line."""
-    nodes, vectors = table.column("node").to_numpy(), _unit(table)
-    order = np.argsort(vectors @ _signs(vectors.shape[1], 1, TREES)[:, 0], kind="stable")
-    a, b, cosines = [], [], []
-    for start in range(0, len(order), LEAF):
-        rows = order[max(0, start - LEAF // 4):start + LEAF]
-        cosine = vectors[rows] @ vectors[rows].T
-        np.fill_diagonal(cosine, -1)
-        near = np.argsort(-cosine, axis=1, kind="stable")[:, :LIST]
-        value = np.take_along_axis(cosine, near, 1)
-        row, column = np.nonzero(value >= REACH)
-        a.append(nodes[rows[row]])
-        b.append(nodes[rows[near[row, column]]])
-        cosines.append(value[row, column])
-    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "cosine": np.concatenate(cosines)})
+def _leaf_lists(least: float):
+    """The nearest few of each vector in one leaf, block by block along a line.
+
+    Only vectors of other groups with a cosine of ``least`` or more count.
+    """
+    def lists(table: pa.Table) -> pa.Table:
+        nodes, groups = table.column("node").to_numpy(), table.column("group").to_numpy()
+        vectors = _unit(table)
+        order = np.argsort(vectors @ _signs(vectors.shape[1], 1, TREES)[:, 0], kind="stable")
+        a, b, cosines = [], [], []
+        for start in range(0, len(order), LEAF):
+            rows = order[max(0, start - LEAF // 4):start + LEAF]
+            cosine = vectors[rows] @ vectors[rows].T
+            cosine[groups[rows][:, None] == groups[rows][None, :]] = -1
+            near = np.argsort(-cosine, axis=1, kind="stable")[:, :LIST]
+            value = np.take_along_axis(cosine, near, 1)
+            row, column = np.nonzero(value >= least)
+            a.append(nodes[rows[row]])
+            b.append(nodes[rows[near[row, column]]])
+            cosines.append(value[row, column])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "cosine": np.concatenate(cosines)})
+    return lists
+
+
+def _met(nodes: DataFrame, leaves: dict[int, int], grove: int, least: float) -> DataFrame:
+    """Lists of the nearest nodes of other groups among those that share a leaf."""
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema)
+    planted = nodes.mapInArrow(_planter(leaves, grove), f"{names}, leaves array<long>") \
+        .withColumn("leaf", F.explode(F.array_distinct("leaves")))
+    return _nearest(planted.groupBy("label", "size", "leaf").applyInArrow(
+        _leaf_lists(least), "a long, b long, cosine double"))
 
 
 def _cosine(a: Column, b: Column) -> Column:
@@ -99,10 +122,69 @@ def _refined(lists: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _nearest(lists: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return stored(lists.withColumn("place", place).where(F.col("place") <= LIST).drop("place"),
+    pairs = lists.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    return stored(pairs.withColumn("place", place).where(F.col("place") <= LIST).drop("place"),
                   "neighbour-lists")
 
 
+def _audit(nodes: DataFrame, nth: int) -> DataFrame:
+    """Compare some nodes with all: how many links they have and how many leave their group.
+
+    Rows have ``a``, ``b``, ``links`` and ``missed``; each missed group gives a pair
+    of different nodes, and the counts stand in rows that pair a node with itself.
+    """
+    rows = nodes.select(F.xxhash64("label", "size").alias("kind"), "node", "group", "vector")
+    sample = rows.orderBy(F.xxhash64("node", F.lit(nth)), "node").limit(AUDITED).toArrow()
+    kinds = sample.column("kind").to_numpy()
+    chosen = {kind: sample.take(np.flatnonzero(kinds == kind)) for kind in np.unique(kinds)}
+    shared = nodes.sparkSession.sparkContext.broadcast(
+        {kind: (part.column("node").to_numpy(), part.column("group").to_numpy(), _unit(part))
+         for kind, part in chosen.items()})
+
+    def compare(batches):
+        for batch in batches:
+            table, out = pa.Table.from_batches([batch]), [np.zeros((0, 4), np.int64)]
+            kind = table.column("kind").to_numpy()
+            for key in shared.value.keys() & set(kind.tolist()):
+                mine, own, vectors = shared.value[key]
+                part = table.take(np.flatnonzero(kind == key))
+                node, group = part.column("node").to_numpy(), part.column("group").to_numpy()
+                links = (vectors @ _unit(part).T >= LINK) & (mine[:, None] != node[None, :])
+                missed = links & (own[:, None] != group[None, :])
+                out.append(np.column_stack([mine, mine, links.sum(1), missed.sum(1)]))
+                for row in np.flatnonzero(missed.any(1)):
+                    other = node[missed[row]][np.unique(group[missed[row]], return_index=True)[1]]
+                    out.append(np.column_stack([np.full(len(other), mine[row]), other,
+                                                np.zeros((len(other), 2), np.int64)]))
+            done = np.concatenate(out)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in done.T], ["a", "b", "links", "missed"])
+    return stored(rows.mapInArrow(compare, "a long, b long, links long, missed long"), "neighbour-audit")
+
+
+def _connected_groups(lists: DataFrame, nodes: DataFrame, leaves: dict[int, int]) -> DataFrame:
+    """Groups of nodes that no link leaves: ``node`` and ``component``."""
+    groups, newest, grove = connected_components(lists), lists, 0
+    while True:
+        grouped = nodes.join(groups, "node", "left") \
+            .withColumn("group", F.coalesce("component", "node")).drop("component")
+        saturated = newest.groupBy("a").agg(F.count("b").alias("n"), F.min("cosine").alias("last")) \
+            .where((F.col("n") == LIST) & (F.col("last") >= LINK)).select(F.col("a").alias("node"))
+        if not saturated.isEmpty():
+            newest = _met(grouped.join(saturated, "node", "left_semi"), leaves, grove, LINK)
+            found = newest.select("a", "b")
+        else:
+            audit = _audit(grouped, grove)
+            links, missed = audit.agg(F.sum("links"), F.sum("missed")).first()
+            _LOG.info("%s of %s links of sampled vectors lay between groups", missed or 0, links or 0)
+            if not missed:
+                return groups
+            grove += 1
+            newest = _met(grouped, leaves, grove, LINK)
+            found = newest.select("a", "b").union(audit.where("a <> b").select("a", "b"))
+        if not found.isEmpty():
+            groups = connected_components(groups.toDF("a", "b").union(found))
+
+
 def _least_reachable(tied: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
     """Smallest node that each left and each right node reaches inside a block."""
     last = np.iinfo(np.int64).max
@@ -152,11 +234,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
 
     counts = nodes.groupBy("size", "label").count().groupBy("size").agg(F.max("count").alias("n")).collect()
     leaves = {r["size"]: max(0, int(np.ceil(np.log2(r["n"] / LEAF)))) for r in counts}
-    names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema)
-    planted = nodes.mapInArrow(_planter(leaves), f"{names}, leaves array<long>") \
-        .withColumn("leaf", F.explode(F.array_distinct("leaves")))
-    lists = _nearest(planted.groupBy("label", "size", "leaf").applyInArrow(
-        _first_lists, "a long, b long, cosine double").distinct())
+    lists = _met(nodes.withColumn("group", F.col("node")), leaves, 0, REACH)
     total = F.sum(F.round(F.col("cosine"), 9).cast("decimal(38,9)"))
     before = lists.agg(F.count("a"), total).first()
     for _ in range(MAX_ROUNDS):
@@ -166,7 +244,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
             break
         before = now
 
-    groups = connected_components(lists)
+    groups = _connected_groups(lists, nodes, leaves)
     sized = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component") \
         .join(nodes.select("node", "vector", "rows"), "node")
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")

@@ -62,3 +62,22 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert [got[i]["component_id"] for i in range(len(x))] == reach.tolist()
     assert len(got) == len(x) + len(ODD) and got[9000]["n_links"] == 0 and got[9000]["kept"]
     assert neighbour_graph.near_duplicate_vectors(table(spark, vectors[:0], [], odd=[])).count() == 0
+
+
+def test_links_between_tight_clusters_are_counted(spark):
+    """Each vector has more near neighbours in its own cluster than a list holds."""
+    rng = np.random.default_rng(3)
+    first, other = np.linalg.qr(rng.standard_normal((16, 2)))[0].T
+    centres = np.stack([first, 0.986 * first + np.sqrt(1 - 0.986**2) * other])
+    vectors = np.repeat(centres, 12, 0) + 0.002 * rng.standard_normal((24, 16))
+    got = neighbour_graph.near_duplicate_vectors(table(spark, vectors, np.zeros(24), odd=[])).collect()
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(23, 0)}
+
+
+def test_audit_finds_links_between_groups(spark):
+    """Nodes 1 and 2 are alike but stand in different groups; 3 has another label."""
+    rows = [(1, 0, [1.0, 0.0], 1, 2, 1), (2, 0, [1.0, 0.01], 1, 2, 2), (3, 1, [1.0, 0.0], 1, 2, 3)]
+    nodes = spark.createDataFrame(rows, "node long, label int, vector array<float>, rows long, size int, group long")
+    audit = neighbour_graph._audit(nodes, 0).collect()
+    assert {(r["a"], r["b"]) for r in audit if r["a"] != r["b"]} == {(1, 2), (2, 1)}
+    assert (sum(r["links"] for r in audit), sum(r["missed"] for r in audit)) == (2, 2)
