@@ -2,7 +2,8 @@
 
 1. Equal vectors with one label are one node that counts its rows.
 2. Every node starts with a neighbour list from several random-projection
-   blocks, in which vectors with the same signs are compared.
+   blocks, in which vectors with the same signs are compared.  Near copies have
+   the same signs, so crowded blocks are cut along a line of their own first.
 3. NN-descent refines the lists: each node meets its neighbours' neighbours
    and keeps the nearest, until a round changes nothing.  Neighbours under
    the ``REACH`` cosine are left out, since they cannot lead to a link.
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 from courtline.llm.components import connected_components
 from courtline.llm.storage import corpus_table, stored
 from courtline.llm.vectors import matrix, usable
+from courtline.llm.words import mix
 
 LINK = 0.98
 REACH = 0.93
 LIST = 8
 TREES = 10
 LEAF = 512
+CUTS = 16
 BLOCK = 2048
 MAX_ROUNDS = 8
 AUDITED = 256
@@ -49,56 +52,77 @@ def _signs(size: int, bits: int, tree: int) -> np.ndarray:
 
 
 def _planter(leaves: dict[int, int], grove: int):
-    """Give each vector its leaf in every tree of one grove."""
+    """Give each vector its leaf in every tree of one grove, and its place on the tree's line."""
     def plant(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            sizes = table.column("size").to_numpy()
-            codes = np.zeros((len(sizes), TREES), np.int64)
+            nodes, sizes = table.column("node").to_numpy(), table.column("size").to_numpy()
+            codes, lines = [None] * len(sizes), [None] * len(sizes)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
-                vectors, bits = matrix(table.take(rows), "vector"), leaves[int(size)]
-                for tree in range(TREES if bits else 1):
-                    side = (vectors @ _signs(size, bits, grove * (TREES + 1) + tree) > 0)[:, :bits]
-                    codes[rows, tree] = (side * (1 << np.arange(bits))).sum(1) * TREES + tree
-                if not bits:
-                    codes[rows] = 0
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes))],
-                                             [*batch.schema.names, "leaves"])
+                vectors, bits = _unit(table.take(rows)), leaves[int(size)]
+                trees = range(TREES if bits else 1)
+                code, line = np.zeros((len(rows), len(trees)), np.int64), np.zeros((len(rows), len(trees)))
+                for tree in trees:
+                    places = vectors @ _signs(size, bits + 1, grove * TREES + tree)
+                    code[:, tree] = ((places[:, :bits] > 0) * (1 << np.arange(bits))).sum(1) * TREES + tree
+                    # Vectors of one direction share a place, which must not keep them together.
+                    apart = mix(nodes[rows].view(np.uint64) + np.uint64(grove * TREES + tree)) / 2.0**64
+                    line[:, tree] = places[:, bits] + 1e-9 * apart
+                for row, c, at in zip(rows, code, line):
+                    codes[row], lines[row] = c, at
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(codes, pa.list_(pa.int64())), pa.array(lines, pa.list_(pa.float64()))],
+                [*batch.schema.names, "leaf", "line"])
     return plant
 
 
+def _seats(nodes: DataFrame, leaves: dict[int, int], grove: int) -> DataFrame:
+    """The leaves of each node, none with more than twice ``LEAF`` nodes.
+
+    Larger leaves are cut into ranges along their line until all are small.
+    Every tree has another line, so neighbours that one cut parts meet elsewhere.
+    """
+    planted = nodes.select("node", "label", "size", "vector").mapInArrow(
+        _planter(leaves, grove), f"node long, label {nodes.schema['label'].dataType.simpleString()}, size int, "
+        f"vector {nodes.schema['vector'].dataType.simpleString()}, leaf array<long>, line array<double>")
+    seats = stored(planted.select("node", "label", "size", F.inline(F.arrays_zip("leaf", "line"))), "neighbour-seats")
+    leaf = ["label", "size", "leaf"]
+    while True:
+        crowded = stored(seats.groupBy(*leaf).agg(
+            F.count("node").alias("n"), F.percentile_approx("line", [i / CUTS for i in range(1, CUTS)]).alias("cuts"))
+            .where(F.col("n") > 2 * LEAF), "neighbour-crowded-leaves")
+        if crowded.isEmpty():
+            return seats
+        before = F.size(F.filter("cuts", lambda cut: cut < F.col("line")))
+        part = F.floor(before * F.least(F.lit(CUTS), F.ceil(F.col("n") / LEAF)) / CUTS)
+        seats = stored(seats.join(crowded, leaf, "left").select(
+            "node", "label", "size", F.when(F.col("n").isNull(), F.col("leaf"))
+            .otherwise(F.xxhash64("leaf", part)).alias("leaf"), "line"), "neighbour-seats")
+
+
 def _leaf_lists(least: float):
-    """The nearest few of each vector in one leaf, block by block along a line.
+    """The nearest few of each vector in one leaf.
 
     Only vectors of other groups with a cosine of ``least`` or more count.
     """
     def lists(table: pa.Table) -> pa.Table:
         nodes, groups = table.column("node").to_numpy(), table.column("group").to_numpy()
         vectors = _unit(table)
-        order = np.argsort(vectors @ _signs(vectors.shape[1], 1, TREES)[:, 0], kind="stable")
-        a, b, cosines = [], [], []
-        for start in range(0, len(order), LEAF):
-            rows = order[max(0, start - LEAF // 4):start + LEAF]
-            cosine = vectors[rows] @ vectors[rows].T
-            cosine[groups[rows][:, None] == groups[rows][None, :]] = -1
-            near = np.argsort(-cosine, axis=1, kind="stable")[:, :LIST]
-            value = np.take_along_axis(cosine, near, 1)
-            row, column = np.nonzero(value >= least)
-            a.append(nodes[rows[row]])
-            b.append(nodes[rows[near[row, column]]])
-            cosines.append(value[row, column])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "cosine": np.concatenate(cosines)})
+        cosine = vectors @ vectors.T
+        cosine[groups[:, None] == groups[None, :]] = -1
+        near = np.argsort(-cosine, axis=1, kind="stable")[:, :LIST]
+        value = np.take_along_axis(cosine, near, 1)
+        row, column = np.nonzero(value >= least)
+        return pa.table({"a": nodes[row], "b": nodes[near[row, column]], "cosine": value[row, column]})
     return lists
 
 
 def _met(nodes: DataFrame, leaves: dict[int, int], grove: int, least: float) -> DataFrame:
     """Lists of the nearest nodes of other groups among those that share a leaf."""
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema)
-    planted = nodes.mapInArrow(_planter(leaves, grove), f"{names}, leaves array<long>") \
-        .withColumn("leaf", F.explode(F.array_distinct("leaves")))
-    return _nearest(planted.groupBy("label", "size", "leaf").applyInArrow(
-        _leaf_lists(least), "a long, b long, cosine double"))
+    return _nearest(_seats(nodes, leaves, grove).join(nodes.select("node", "group", "vector"), "node")
+                    .groupBy("label", "size", "leaf")
+                    .applyInArrow(_leaf_lists(least), "a long, b long, cosine double"))
 
 
 def _cosine(a: Column, b: Column) -> Column:

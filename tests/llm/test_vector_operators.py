@@ -81,3 +81,16 @@ def test_audit_finds_links_between_groups(spark):
     audit = neighbour_graph._audit(nodes, 0).collect()
     assert {(r["a"], r["b"]) for r in audit if r["a"] != r["b"]} == {(1, 2), (2, 1)}
     assert (sum(r["links"] for r in audit), sum(r["missed"] for r in audit)) == (2, 2)
+
+
+def test_near_copies_are_spread_over_leaves(spark, monkeypatch):
+    """Half of the vectors are nearly equal, and some differ in length only."""
+    monkeypatch.setattr(neighbour_graph, "LEAF", 32)
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.standard_normal((1000, 16)), 1 + 1e-4 * rng.standard_normal((800, 16)),
+                              np.arange(1, 201)[:, None] * np.ones(16)])
+    nodes = table(spark, vectors, np.zeros(2000), odd=[]).selectExpr(
+        "vec_id as node", "label", "embedding as vector", "size(embedding) as size")
+    seats = neighbour_graph._seats(nodes, {16: 6}, 0)
+    assert seats.groupBy("leaf").count().agg(F.max("count")).first()[0] <= 64
+    assert {r["count"] for r in seats.groupBy("node").count().collect()} == {neighbour_graph.TREES}
