@@ -16,6 +16,8 @@ from courtline.llm.quality import quality_score
 from courtline.llm.storage import corpus_table, stored
 from courtline.llm.substring_dedup import remove_repeats
 
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -27,7 +29,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Of rows that repeat both id and text one stays.
     """
-    kept = stored(near_duplicates(docs).where("kept").groupBy("doc_id", "text_hash")
+    kept = stored(near_duplicates(docs, NEAR_DUPLICATE_PERCENT).where("kept").groupBy("doc_id", "text_hash")
                   .agg(F.count(F.lit(1)).alias("rows")), "kept-documents")
     rows, chosen = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d"), kept.alias("k")
     out = rows.join(chosen, F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))

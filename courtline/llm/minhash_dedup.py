@@ -94,7 +94,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_hash", "n_shingles", "node", "bands", "packed"])
 
 
-def linked_labels(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def linked_labels(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+                  percent: int = SIMILARITY_PERCENT) -> np.ndarray:
     """Position of the first set that each set reaches by links.
 
     Only pairs of a ``left`` and a ``right`` set are compared, on exact sizes
@@ -117,7 +118,7 @@ def linked_labels(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
     common = common.astype(np.int64)
     union = sizes[left][:, None] + sizes[right][None, :] - common
     links = np.zeros((len(sets), len(sets)), bool)
-    links[np.ix_(left, right)] = 100 * common >= SIMILARITY_PERCENT * union
+    links[np.ix_(left, right)] = 100 * common >= percent * union
     links |= links.T
     np.fill_diagonal(links, True)
     labels = np.arange(len(sets))
@@ -128,7 +129,7 @@ def linked_labels(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
         labels = least
 
 
-def _link(table: pa.Table) -> pa.Table:
+def _link(table: pa.Table, percent: int) -> pa.Table:
     """Spanning forest of the links among the texts of each group in a cell."""
     hashes, a, b = WordHashes(), [], []
     rows = table.select(["component", "node", "side", "text"]).to_pandas() \
@@ -138,25 +139,26 @@ def _link(table: pa.Table) -> pa.Table:
         sets = [shingle_set(hashes.of(split_words(t))) for t in group["text"]]
         left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
         node = group["node"].to_numpy()
-        labels = linked_labels(sets, left, right)
+        labels = linked_labels(sets, left, right, percent)
         for i in np.flatnonzero(labels != np.arange(len(labels))):
             a.append(node[i])
             b.append(node[labels[i]])
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _compare(rows: DataFrame) -> DataFrame:
+def _compare(rows: DataFrame, percent: int) -> DataFrame:
     """Run ``_link`` for each ``cell`` and ``part``; side 1 meets side 2, and 0 meets all."""
-    return rows.groupBy("cell", "part").applyInArrow(_link, "a long, b long")
+    return rows.groupBy("cell", "part").applyInArrow(
+        lambda table: _link(table, percent), "a long, b long")
 
 
-def _confirmed_links(members: DataFrame) -> DataFrame:
+def _confirmed_links(members: DataFrame, percent: int) -> DataFrame:
     """Links among ``members``: component, node, text, size of the component."""
     total = members.count()
     small = members.where(F.col("size") <= BLOCK).select(
         F.pmod(F.xxhash64("component"), F.lit(max(1, total // 256))).alias("cell"),
         F.lit(0).cast("long").alias("part"), "component", "node", F.lit(0).alias("side"), "text")
-    links = stored(_compare(small), "near-duplicate-links")
+    links = stored(_compare(small, percent), "near-duplicate-links")
     large = members.where(F.col("size") > BLOCK)
     if large.isEmpty():
         return links
@@ -174,7 +176,7 @@ def _confirmed_links(members: DataFrame) -> DataFrame:
     others = large.where(F.col("node") != F.col("component"))
     to_centre = stored(_compare(
         centre.select(*columns(F.col("component"), F.col("block"), 1))
-        .union(others.select(*columns(F.col("component"), own, 2)))), "near-duplicate-links")
+        .union(others.select(*columns(F.col("component"), own, 2))), percent), "near-duplicate-links")
     apart = others.join(to_centre.select(F.greatest("a", "b").alias("node")), "node", "left_anti")
     apart = stored(apart.join(apart.groupBy("component").agg(F.count(F.lit(1)).alias("apart")),
                               "component"), "near-duplicate-rest")
@@ -185,12 +187,13 @@ def _confirmed_links(members: DataFrame) -> DataFrame:
         large.join(counts, "component")
         .withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), blocks(F.col("apart")) - 1)))
         .select(*columns(F.col("component"), F.col("row") * 2**31 + own, 2)))
-    return links.union(to_centre).union(stored(_compare(grid), "near-duplicate-links"))
+    return links.union(to_centre).union(stored(_compare(grid, percent), "near-duplicate-links"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The component of near duplicates that each row of ``docs`` belongs to.
 
+    Texts are near duplicates when they share ``percent`` of their shingles or more.
     Needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
     per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     id in the component), ``kept`` (whether that is the row's own id) and
@@ -222,7 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(texts.join(same, F.col("d.text_hash").eqNullSafe(F.col("c.text_hash"))
                                 & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
                      .select("component", "node", "size", "text"), "near-duplicate-texts")
-    components = connected_components(_confirmed_links(members))
+    components = connected_components(_confirmed_links(members, percent))
 
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "node").join(components, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))

@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courtline.llm import (byte_bpe, license_scan, minhash_dedup, packing, quality, substring_dedup,
                            suffix_tree, url_filter)
 from courtline.llm.components import connected_components
@@ -102,6 +103,18 @@ def test_near_duplicates_are_found_among_texts_of_one_template(spark):
         == {600 + i: 60 * i for i in range(10)}
 
 
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    """The first two share 82 percent of their shingles, the third 75 percent with the first."""
+    words = [f"w{i}" for i in range(1000)]
+    texts = [" ".join("new" + w if i % (1000 // edits) == 9 else w for i, w in enumerate(words)) if edits else
+             " ".join(words) for edits in (0, 20, 29)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(996)} for t in texts]
+    shares = [len(sets[0] & s) / len(sets[0] | s) for s in sets[1:]]
+    assert 0.8 < shares[0] < 0.85 and shares[1] < 0.8
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark, texts), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_byte_bpe_equals_the_reference_library_and_round_trips(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     ranks = {t: i for i, t in enumerate(byte_bpe.read_ranks(path))}
