@@ -1,7 +1,8 @@
 """Find license notices in documents and name their family.
 
-A multinomial logistic regression on word n-grams reads every paragraph (line)
-of every text.  It learns from the notices in ``TEMPLATES``, varied by leaving
+A multinomial logistic regression on word n-grams reads every line of every
+text, and then the paragraphs that wrapped lines form: where neighbouring lines
+together hold enough of a template, they are judged as one.  It learns from the notices in ``TEMPLATES``, varied by leaving
 out and adding words, and from ordinary paragraphs of the corpus as the
 unknown class.  A paragraph is reported when its family's probability passes a
 threshold set on examples the model has not seen, and when enough of the
@@ -14,6 +15,7 @@ model is a small table and all texts are scored where they are read.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +26,47 @@ from pyspark.sql import functions as F
 from courtline.llm.storage import corpus_table, sliced
 from courtline.llm.words import to_bytes
 
-# Usual short notices by license family.
+# Usual short notices and the paragraphs of full license texts by family.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
-               "file except in compliance with the License."],
-    "mit": ["Released under the MIT License.", "This project is licensed under the MIT License."],
+               "file except in compliance with the License.",
+               "Unless required by applicable law or agreed to in writing, software distributed under the "
+               "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
+               "either express or implied.",
+               "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"],
+    "mit": ["Released under the MIT License.", "This project is licensed under the MIT License.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+            "and associated documentation files (the \"Software\"), to deal in the Software without "
+            "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+            "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+            "Software is furnished to do so, subject to the following conditions:",
+            "The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software.",
+            "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING "
+            "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+            "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, "
+            "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
+            "OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."],
     "bsd": ["Released under the BSD License.", "Use of this source code is governed by a BSD-style "
-            "license that can be found in the LICENSE file."],
+            "license that can be found in the LICENSE file.",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met:",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions "
+            "and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of "
+            "conditions and the following disclaimer in the documentation and/or other materials provided "
+            "with the distribution.",
+            "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR "
+            "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+            "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms "
-            "of the GNU General Public License as published by the Free Software Foundation."],
+            "of the GNU General Public License as published by the Free Software Foundation.",
+            "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+            "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+            "General Public License for more details.",
+            "The GNU General Public License is a free, copyleft license for software and other kinds of works."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "creative-commons": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 "
@@ -114,11 +146,64 @@ class NoticeModel:
         share = max(len(grams & t) / len(t) for t in self.templates[family])
         return (family, float(p[best]), share) if share >= SHARE_OF_TEMPLATE else None
 
+    def notices(self, lines: list[list[bytes]]) -> list[tuple[int, str, float, float]]:
+        """First line, family, probability and template share of each notice of a text."""
+        found, open_ = [], []
+        for nth, words in enumerate([*lines, []]):
+            hit = self.classify(words) if words else None
+            if hit:
+                found.append((nth, *hit))
+            if words and not hit:
+                open_.append(nth)
+            elif open_:
+                found += self._wrapped(lines, open_)
+                open_ = []
+        return sorted(found)
+
+    def _wrapped(self, lines: list[list[bytes]], run: list[int]) -> list[tuple[int, str, float, float]]:
+        """Notices that stand in several of the neighbouring lines ``run``."""
+        if len(run) < 2:
+            return []
+        known = [self.column.keys() & ngrams(lines[nth]) for nth in run]
+        joints = [self.column.keys() & {lines[a][-1] + b" " + lines[b][0]} for a, b in zip(run, run[1:])]
+        held, stretches = set().union(*known, *joints), []
+        for template in (t for templates in self.templates.values() for t in templates):
+            enough = SHARE_OF_TEMPLATE * len(template)
+            if len(held & template) < enough:
+                continue
+            # Every shortest stretch of lines that holds enough of the template.
+            counts, start = Counter(), 0
+            for end in range(len(run)):
+                counts.update(known[end] & template)
+                if end > start:
+                    counts.update(joints[end - 1] & template)
+                while len(counts) >= enough:
+                    size = sum(len(lines[nth]) for nth in run[start:end + 1])
+                    stretches.append((size - len(template) / 2, start, end + 1))
+                    counts -= Counter(known[start] & template)
+                    if start < end:
+                        counts -= Counter(joints[start] & template)
+                    start += 1
+        found, free = [], [True] * len(run)
+        for _, start, end in sorted(stretches):
+            if not all(free[start:end]):
+                continue
+            # Further lines belong to the notice while most of their words do.
+            while start and free[start - 1] and 2 * len(known[start - 1]) > len(ngrams(lines[run[start - 1]])):
+                start -= 1
+            while end < len(run) and free[end] and 2 * len(known[end]) > len(ngrams(lines[run[end]])):
+                end += 1
+            hit = self.classify([word for nth in run[start:end] for word in lines[nth]])
+            if hit:
+                found.append((run[start], *hit))
+                free[start:end] = [False] * (end - start)
+        return found
+
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """License notices in ``docs`` (``doc_id``, ``text``), one row for each.
 
-    Returns ``doc_id``, ``paragraph`` (counted from 0), ``family``,
+    Returns ``doc_id``, ``paragraph`` (its first line, counted from 0), ``family``,
     ``probability`` and ``template_share``.  Null and empty texts have none.
     Repeated rows are scanned like any other; where two families are equally
     likely, the first in ``TEMPLATES`` counts.
@@ -136,7 +221,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         model = shared.value
         for batch in sliced(batches):
             found = [(row, nth, *hit) for row, text in enumerate(batch.column(1).to_pylist())
-                     for nth, words in enumerate(paragraphs(text)) if (hit := model.classify(words))]
+                     for nth, *hit in model.notices(paragraphs(text))]
             row, nth, family, p, share = map(list, zip(*found)) if found else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(nth, pa.int32()),

@@ -232,6 +232,25 @@ def test_license_notices(spark, corpus):
         [(len(corpus) + i, 1, family) for i, family in enumerate(notices)]
 
 
+def test_wrapped_headers_and_whole_licenses(spark, corpus):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    texts = corpus + [f"{corpus[0]}\n\n{n}\n\n{corpus[1]}" for n in (gpl, mit, bsd)] + [f"{corpus[0]}\n{gpl}\n{corpus[1]}"]
+    got = license_scan.scan_licenses(frame(spark, texts)).collect()
+    assert sorted((r["doc_id"] - len(corpus), r["paragraph"], r["family"]) for r in got) == \
+        [(0, 2, "gpl"), (1, 2, "mit"), (2, 2, "bsd"), (3, 1, "gpl")]
+
+
 def test_quality_separates_held_out_documents(spark):
     rng = random.Random(6)
     texts = [prose(rng, 90) if i % 3 else prose(rng, 90).upper().replace(" ", " !!$ ") for i in range(300)]
