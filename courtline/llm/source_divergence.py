@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 UNIT = 10 ** 9
 _FLUSH_TERMS = 400_000
-_CELLS = 2_000_000
+_CELLS = 200_000
 #: Letters and bytes beyond ASCII stand, A-Z in lower case; all else separates terms.
 _TERM_BYTES = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -37,7 +38,8 @@ _TERM_BYTES = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha()
 def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences and documents of each term by ``lang`` and ``source``.
 
-    Each task adds up its own documents first.
+    Each task adds up its own documents first.  Rows are dealt by language and
+    term, so later sums over all sources of a term need no further shuffle.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = defaultdict(lambda: (Counter(), Counter()))
@@ -65,7 +67,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     return docs.select("lang", "source", F.col("text").cast("binary")) \
         .mapInArrow(run, "lang string, source string, term binary, n long, documents long") \
-        .groupBy("lang", "source", F.col("term").cast("string").alias("term")) \
+        .withColumn("term", F.col("term").cast("string")).repartition("lang", "term") \
+        .groupBy("lang", "source", "term") \
         .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
@@ -100,11 +103,11 @@ def _pair_distances(vocabulary: DataFrame, groups: DataFrame) -> DataFrame:
     """``value`` of every two sources ``a`` and ``b`` of a language."""
     def run(key: tuple, rows: pa.Table, sources: pa.Table) -> pa.Table:
         names = sources.column("source").to_pylist()
-        at = {name: i for i, name in enumerate(names)}
+        found = pa.concat_arrays(rows.column("counts").chunks) if rows.num_rows else pa.array([], rows.schema.field("counts").type)
+        flat = found.flatten()
         counts = np.zeros((rows.num_rows, len(names)), np.int64)
-        for row, found in enumerate(rows.column("counts").to_pylist()):
-            for c in found:
-                counts[row, at[c["source"]]] = c["n"]
+        counts[np.repeat(np.arange(rows.num_rows), found.value_lengths()),
+               pc.index_in(flat.field("source"), pa.array(names, pa.string()))] = flat.field("n")
         columns = []
         for (ends, values), total, terms in zip(run_length_columns(counts, rows.column("same").to_numpy()),
                                                 sources.column("total").to_pylist(),
