@@ -11,12 +11,12 @@ model, the scaler and the feature list are stored and reloaded together.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,12 +26,13 @@ from courtline.functions import is_home_from_matchup, weekday_monday0
 from courtline.operators.history import previous_rows
 from courtline.operators.ordering import scalar_row
 from courtline.operators.pairing import pair_sides
+from courtline.plans import diagnostics
 from courtline.plans.cleaning import (CURRENT_TEAM_BOX_CTE, FINAL_GAMES_CTE,
                                       TEAM_GAMES_CTE, current_team_box,
-                                      current_team_lines, written_team_games)
-from courtline.plans.diagnostics import calibration_table, classification_report
-from courtline.session import new_run_dir, work_root
-from courtline.sources.tables import LeagueTables, is_absent, table_path
+                                      current_team_lines, final_games, written_team_games)
+from courtline.plans.stored import input_version, model_path, store_model, stored_rows
+from courtline.session import new_run_dir
+from courtline.sources.tables import LeagueTables
 
 ORDER = ["game_date", "game_id"]
 FORM_STATS = ["pts", "fg_pct", "fg3_pct", "ft_pct", "trb", "ast", "stl", "blk", "tov"]
@@ -181,6 +182,18 @@ def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The same model with its first ``rounds`` trees only.
+
+    Boosting adds trees one by one, so these are the trees that a fit of fewer
+    rounds would have grown.
+    """
+    old = model._java_obj
+    cut = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        old.uid(), old.trees()[:rounds], old.treeWeights()[:rounds], old.numFeatures(), old.numClasses())
+    return GBTClassificationModel(cut.copy(old.extractParamMap()))
+
+
 def fit_moneyline_model(features: DataFrame, parts: DataFrame, seed: int = 42,
                         max_rounds: int = 300, min_leaf: int = 20,
                         patience: int = 20) -> PipelineModel:
@@ -189,9 +202,10 @@ def fit_moneyline_model(features: DataFrame, parts: DataFrame, seed: int = 42,
     without a lower validation loss and keeping the rounds up to the lowest.
 
     MLlib's own stop has no patience, so the trees are fitted in growing
-    budgets and the losses of their rounds read afterwards; a seed gives the
-    same first trees under any budget.  MLlib has no leaf-weight penalty
+    budgets and the losses of their rounds read afterwards; the trees after
+    the best round are then cut off.  MLlib has no leaf-weight penalty
     either, so a minimum of ``min_leaf`` games per leaf is the regulariser.
+    Without validation games the training games' losses decide.
     The returned pipeline starts with the imputing scaler."""
     data = features.join(parts, "game_id").filter(F.col("part") != "test")
     data = data.withColumn("is_validation", F.col("part") == "validation") \
@@ -203,21 +217,21 @@ def fit_moneyline_model(features: DataFrame, parts: DataFrame, seed: int = 42,
     ]).fit(data)
     ready = scaler.transform(data).select("is_validation", "label", "features").persist()
     train, validation = ready.filter(~F.col("is_validation")), ready.filter("is_validation")
+    if validation.isEmpty():
+        validation = train
     trees = GBTClassifier(maxDepth=6, stepSize=0.03, subsamplingRate=0.8,
                           featureSubsetStrategy="0.8", minInstancesPerNode=min_leaf,
                           seed=seed, labelCol="label")
-    budget, stopped = min(2 * patience, max_rounds), False
+    budget, stopped = min(4 * patience, max_rounds), False
     while True:
         model = trees.fit(train, {trees.maxIter: budget})
         rounds, stopped = best_round(model.evaluateEachIteration(validation), patience)
         if stopped or budget == max_rounds:
             break
         budget = min(2 * budget, max_rounds)
-    if rounds < budget:
-        model = trees.fit(train, {trees.maxIter: rounds})
     ready.unpersist()
     data.unpersist()
-    return PipelineModel([*scaler.stages, model])
+    return PipelineModel([*scaler.stages, first_trees(model, rounds)])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -226,42 +240,139 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("p", vector_to_array("probability")[1])
 
 
-def model_index(spark: SparkSession, root: str) -> str:
-    """The table that lists the models trained on the tables under ``root``,
-    a new one whenever a file of these tables changes."""
-    files = [spark.read.parquet(table_path(root, name)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        for name in ("team_box", "game_schedule")]
-    version = scalar_row(files[0].union(files[1]).distinct().agg(
-        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")
-              .cast("decimal(38,0)")).alias("v")))["v"]
-    tag = hashlib.sha1(f"{root.rstrip('/')} {version}".encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/models/moneyline-index/{tag}"
+def _fitted(spark: SparkSession, root: str) -> PipelineModel:
+    features = _features(spark, root)
+    return fit_moneyline_model(features, moneyline_splits(features))
 
 
 def train_and_store(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
-    """Train the money-line model, save it to a new folder and list it; a save
-    that stops half way is never listed."""
-    index, features = model_index(spark, root), _features(spark, root)
-    model = fit_moneyline_model(features, moneyline_splits(features))
-    path = new_run_dir(spark, "models/moneyline")
-    model.write().save(path)
-    spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved")) \
-        .write.mode("append").parquet(index)
-    return model, path
+    """Train the money-line model, save it to a new folder and list it."""
+    model = _fitted(spark, root)
+    return model, store_model(spark, "moneyline", _version(spark, root), model)
+
+
+def _version(spark: SparkSession, root: str) -> str:
+    return input_version(spark, root, ["team_box", "game_schedule"])
+
+
+def stored_model_path(spark: SparkSession, root: str) -> str:
+    """Where the money-line model last trained on the tables as they are now
+    lies, after training and storing it when there is none yet."""
+    return model_path(spark, "moneyline", _version(spark, root), lambda: _fitted(spark, root))
 
 
 def stored_model(spark: SparkSession, root: str) -> PipelineModel:
-    """Load the money-line model last trained on the tables as they are now,
-    training and storing it first when there is none yet."""
-    try:
-        last = spark.read.schema("path string, saved timestamp") \
-            .parquet(model_index(spark, root)).orderBy(F.desc("saved")).first()
-    except AnalysisException as error:
-        if not is_absent(error):
-            raise
-        last = None
-    return PipelineModel.load(last["path"] if last else train_and_store(spark, root)[1])
+    return PipelineModel.load(stored_model_path(spark, root))
+
+
+def scored_test_games(spark: SparkSession, root: str) -> DataFrame:
+    """The stored model's test games with ``home_win``, ``p`` and ``prediction``,
+    scored once for each stored model."""
+    path = stored_model_path(spark, root)
+
+    def build() -> DataFrame:
+        features = _features(spark, root)
+        test = moneyline_splits(features).filter(F.col("part") == "test")
+        scored = score(PipelineModel.load(path), features.join(test, "game_id", "left_semi"))
+        return scored.select("game_id", "game_date", "home_win", "p",
+                             (F.col("p") >= 0.5).cast("int").alias("prediction"))
+    return stored_rows(spark, "moneyline-scores", path, build)
+
+
+def outcome_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Games, home wins, accuracy of ``prediction``, area under the ROC curve
+    and log loss, over all games or by group.
+
+    The area is the share of pairs of a home win and a home loss in which the
+    win has the higher ``p``, equal ones counting half.  Games are counted by
+    score first, and running totals are taken over those counts.  Games
+    without a score count as games only.
+    """
+    by, known = list(by), F.col("p").isNotNull()
+    p = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    loss = F.when(known, -F.log(F.when(F.col("home_win") == 1, p).otherwise(1 - p)))
+    right = (F.col("prediction") == F.col("home_win")).cast("long")
+    per_score = scored.groupBy(*by, "p").agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("home_win"), F.lit(0)).alias("_wins"),
+        F.sum(right).alias("_right"), F.sum(loss).alias("_loss"))
+    lower = Window.partitionBy(*by).orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    losses = F.col("_n") - F.col("_wins")
+    beaten = F.when(known, F.col("_wins") * (F.coalesce(F.sum(losses).over(lower), F.lit(0)) + losses / 2))
+    games, wins = F.sum("_n"), F.sum("_wins")
+    pairs = wins.cast("double") * (games - wins)
+    return per_score.withColumn("_beaten", beaten).groupBy(*by).agg(
+        F.coalesce(games, F.lit(0)).alias("games"), F.coalesce(wins, F.lit(0)).alias("home_wins"),
+        (F.sum("_right") / games).alias("accuracy"),
+        F.when(pairs > 0, F.sum("_beaten") / pairs).alias("auc"),
+        (F.sum("_loss") / games).alias("log_loss"))
+
+
+#: The tables behind a report's charts; each takes ``game_date``, ``y`` and ``p``.
+REPORT_TABLES = {
+    "roc_curve": diagnostics.roc_curve,
+    "reliability_curve": diagnostics.reliability_curve,
+    "score_histogram": diagnostics.score_histogram,
+    "confusion_matrix": diagnostics.confusion_matrix,
+    "threshold_sweep": diagnostics.threshold_sweep,
+    "betting_backtest": diagnostics.betting_backtest,
+    "expected_value_bins": diagnostics.expected_value_bins,
+    "weekly_performance": diagnostics.weekly_performance,
+}
+
+
+def write_report_tables(scored: DataFrame, folder: str) -> None:
+    """Write each of ``REPORT_TABLES`` to ``<folder>/<name>``."""
+    rows = scored.select("game_date", F.col("home_win").alias("y"), "p")
+    for name, table in REPORT_TABLES.items():
+        table(rows).write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+
+def season_evaluation(features: DataFrame, seasons: DataFrame, warmup_days: int = 30,
+                      parallelism: int = 3) -> DataFrame:
+    """Evaluate the model season by season, each time trained on all games of
+    the seasons before.
+
+    ``seasons`` gives the ``season`` of a ``game_id``.  The feature table is
+    written once by season, so each fit reads only earlier seasons, and a later
+    season changes no earlier row.  Fits run side by side.  Where the earlier
+    games have one outcome, nothing is trained and the scores are null.
+    """
+    spark = features.sparkSession
+    first = scalar_row(features.agg(F.min("game_date").alias("d")))["d"]
+    path = new_run_dir(spark, "moneyline-features")
+    features.filter(F.col("game_date") > F.date_add(F.lit(first), warmup_days)) \
+        .join(seasons, "game_id").write.mode("errorifexists").partitionBy("season").parquet(path)
+    schema = features.withColumn("season", F.lit("")).schema
+    table = spark.read.schema(schema).parquet(path)
+    counts = {r["season"]: (r["games"], r["wins"]) for r in table.groupBy("season").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("home_win").alias("wins")).toLocalIterator()}
+    ordered = sorted(counts)
+
+    def evaluate(i: int) -> DataFrame:
+        season = ordered[i]
+        games, wins = (sum(counts[s][k] for s in ordered[:i]) for k in (0, 1))
+        test = table.filter(F.col("season") == season)
+        if 0 < wins < games:
+            train = table.filter(F.col("season") < season)
+            parts = validation_split(train)
+            if parts.filter(F.col("part") == "train").isEmpty():
+                parts = parts.withColumn("part", F.lit("train"))
+            scored = score(fit_moneyline_model(train, parts), test)
+        else:
+            scored = test.withColumn("p", F.lit(None).cast("double"))
+        scored = scored.select("home_win", "p", (F.col("p") >= 0.5).cast("int").alias("prediction"))
+        report = new_run_dir(spark, "moneyline-seasons")
+        outcome_report(scored).select(F.lit(season).alias("season"), F.lit(games).cast("long").alias("train_games"),
+                                      "*").write.mode("errorifexists").parquet(report)
+        return spark.read.parquet(report)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        reports = list(pool.map(evaluate, range(1, len(ordered))))
+    empty = spark.createDataFrame([], "season string, train_games long, games long, home_wins long, "
+                                      "accuracy double, auc double, log_loss double")
+    for report in reports:
+        empty = empty.union(report)
+    return empty
 
 
 def feature_importance(model: PipelineModel, top: int = 15) -> DataFrame:
@@ -313,29 +424,36 @@ def standardized_features_job(spark: SparkSession, root: str) -> DataFrame:
     return standardized_features(features, val.filter(F.col("part") == "train").select("game_id"))
 
 
-def _test_scores(spark: SparkSession, root: str, model: PipelineModel) -> DataFrame:
-    features = _features(spark, root)
-    test = moneyline_splits(features).filter(F.col("part") == "test")
-    return score(model, features.join(test, "game_id", "left_semi"))
-
-
 def moneyline_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Train, store, reload and score the test games with the reloaded model."""
-    _, path = train_and_store(spark, root)
-    return _test_scores(spark, root, PipelineModel.load(path)).select(
-        "game_id", "home_win", "p", (F.col("p") >= 0.5).cast("int").alias("prediction"))
+    train_and_store(spark, root)
+    return scored_test_games(spark, root).drop("game_date")
 
 
 def moneyline_model_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy, log loss and area under the ROC curve on the test games."""
-    scored = _test_scores(spark, root, stored_model(spark, root))
-    return classification_report(scored.select(F.col("home_win").alias("y"), "p"))
+    scored = scored_test_games(spark, root)
+    return diagnostics.classification_report(scored.select(F.col("home_win").alias("y"), "p"))
+
+
+def moneyline_test_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of the stored model on its test games; the tables behind the
+    charts are written to ``moneyline-report`` below the shared work folder."""
+    scored = scored_test_games(spark, root)
+    write_report_tables(scored, new_run_dir(spark, "moneyline-report"))
+    return outcome_report(scored)
+
+
+def moneyline_season_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
+    """The money-line model's figures in each season, trained on earlier ones."""
+    games = final_games(LeagueTables(spark, root).game_schedule)
+    return season_evaluation(_features(spark, root), games.select("game_id", "season"))
 
 
 def moneyline_calibration_job(spark: SparkSession, root: str) -> DataFrame:
     """Predicted against actual home-win rates of the test games, in five bins."""
-    scored = _test_scores(spark, root, stored_model(spark, root))
-    return calibration_table(scored.select(F.col("home_win").alias("y"), "p"))
+    scored = scored_test_games(spark, root)
+    return diagnostics.calibration_table(scored.select(F.col("home_win").alias("y"), "p"))
 
 
 def moneyline_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
