@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from courtline.session import new_run_dir
 from courtline.sources.payloads import (PAYLOAD_COUNT_STATS, parse_payloads,
-                                        payload_date)
+                                        payload_date, whole_number)
 from courtline.sources.schemas import (PLAYER_ADVANCED, PLAYER_BOX, TEAM_BOX,
                                        TABLE_SCHEMAS)
 from courtline.sources.tables import LeagueTables, is_absent, read_target, table_path
@@ -82,10 +82,10 @@ def payload_player_lines(chosen: DataFrame) -> DataFrame:
         "*", F.posexplode(F.col("side.t.players")).alias("_pos", "p"))
     return players.select(
         "game_id", "endpoint",
-        F.col("side.t.teamId").alias("team_id"),
+        whole_number(F.col("side.t.teamId")).alias("team_id"),
         F.col("side.is_home").alias("is_home"),
         (F.col("_pos") + 1).cast("int").alias("position_in_team"),
-        F.col("p.personId").alias("person_id"),
+        whole_number(F.col("p.personId")).alias("person_id"),
         F.col("p.firstName").alias("first_name"),
         F.col("p.familyName").alias("family_name"),
         F.col("p.comment").alias("comment"),
@@ -111,7 +111,7 @@ def payload_team_lines(chosen: DataFrame) -> DataFrame:
     trad = chosen.filter(F.col("endpoint") == "traditional")
     s = _sides(trad)
     return s.select(
-        "game_id", F.col("side.t.teamId").alias("team_id"),
+        "game_id", whole_number(F.col("side.t.teamId")).alias("team_id"),
         F.col("side.t.teamTricode").alias("team_tricode"),
         F.col("side.is_home").alias("is_home"),
         F.col("side.t.statistics.points").cast("int").alias("points"),

@@ -6,7 +6,8 @@ parsed with a declared schema and a corrupt-record column, so a cut-off
 body is recognised as broken instead of yielding a partial struct.
 Numbers are read as text and cast afterwards: a feed may write ``12``,
 ``12.0`` or ``"12"``, and one value of the wrong type becomes null without
-costing the rest of its payload.
+costing the rest of its payload.  Ids stay decimals in the parsed body;
+``whole_number`` reads them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ PAYLOAD_ADVANCED_STATS = ["possessions", "trueShootingPercentage"]
 
 CORRUPT = "_corrupt"
 
-_S, _L, _D = T.StringType(), T.LongType(), T.DoubleType()
+_S, _ID, _D = T.StringType(), T.DecimalType(38, 10), T.DoubleType()
 
 PLAYER_STATISTICS = T.StructType(
     [T.StructField("minutes", _S)]
@@ -36,13 +37,13 @@ PLAYER_STATISTICS = T.StructType(
     + [T.StructField(c, _D) for c in PAYLOAD_ADVANCED_STATS])
 
 PLAYER_ENTRY = T.StructType([
-    T.StructField("personId", _L), T.StructField("firstName", _S),
+    T.StructField("personId", _ID), T.StructField("firstName", _S),
     T.StructField("familyName", _S), T.StructField("position", _S),
     T.StructField("comment", _S), T.StructField("statistics", PLAYER_STATISTICS),
 ])
 
 TEAM_ENTRY = T.StructType([
-    T.StructField("teamId", _L), T.StructField("teamTricode", _S),
+    T.StructField("teamId", _ID), T.StructField("teamTricode", _S),
     T.StructField("teamCity", _S), T.StructField("teamName", _S),
     T.StructField("statistics", T.StructType([
         T.StructField("points", _D), T.StructField("fieldGoalsAttempted", _D),
@@ -71,17 +72,25 @@ def parse_body(body: Column) -> Column:
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).try_cast(PAYLOAD_BODY)
 
 
+def whole_number(value: Column) -> Column:
+    """A decimal as a long integer, null if it is not whole."""
+    return F.when(value == F.floor(value), value.try_cast("long"))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed body ``doc`` and ``reason``: null for a
     usable payload, ``http`` for a failed fetch, ``parse`` for a body that is
-    missing, broken or lacks the game id or either team."""
+    missing, broken or lacks the game id or either team.
+
+    The body is the only item of an exploded array, so later filters read the
+    parsed body and each text is parsed once."""
     doc = F.col("doc")
     is_json = doc[CORRUPT].isNull() | F.try_parse_json("body").isNotNull()
     parsed_ok = (doc.isNotNull() & is_json & doc["gameId"].isNotNull()
                  & doc["homeTeam"].isNotNull() & doc["awayTeam"].isNotNull())
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http")
               .when(~parsed_ok, "parse"))
-    return payloads.withColumn("doc", parse_body(F.col("body"))) \
+    return payloads.select("*", F.explode(F.array(parse_body(F.col("body")))).alias("doc")) \
         .withColumn("reason", F.coalesce(reason, F.lit(None).cast("string")))
 
 

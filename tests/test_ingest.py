@@ -118,8 +118,9 @@ def test_clock_reading_beyond_an_integer_is_null(spark):
 
 def test_mistyped_values_are_null_and_the_payload_stays(spark):
     # Made-up payloads for the test: text where numbers belong, a number in
-    # quotes, and a player list that is no list.
-    body = ('{"gameId":"g","gameDate":"2023-11-01","homeTeam":{"teamId":1,"players":['
+    # quotes, ids with decimals, and a player list that is no list.
+    body = ('{"gameId":"g","gameDate":"2023-11-01","homeTeam":{"teamId":1.0,"players":['
+            '{"personId":5.0,"statistics":{}},{"personId":6.5,"statistics":{}},'
             '{"personId":7,"statistics":{"points":"12","fieldGoalsAttempted":"many"}},'
             '{"personId":8,"statistics":{"points":3,"fieldGoalsAttempted":2.0}}]},'
             '"awayTeam":{"teamId":2,"players":"none"}}')
@@ -127,6 +128,8 @@ def test_mistyped_values_are_null_and_the_payload_stays(spark):
                                "payload_id long, game_id string, endpoint string, "
                                "fetched_at timestamp, http_status int, body string")
     lines, rejects = ingest.box_payload_ingest(df)
-    got = sorted((r.person_id, r.points, r.field_goals_attempted) for r in lines.collect())
-    assert got == [(7, 12.0, None), (8, 3.0, 2.0)]
+    rows = sorted(lines.collect(), key=lambda r: r.position_in_team)
+    assert [(r.person_id, r.points, r.field_goals_attempted) for r in rows] == \
+        [(5, None, None), (None, None, None), (7, 12.0, None), (8, 3.0, 2.0)]
+    assert {r.team_id for r in rows} == {1}
     assert rejects.count() == 0
