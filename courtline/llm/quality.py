@@ -1,148 +1,214 @@
 """Keep good documents with two classifiers that teach each other.
 
-One logistic model sees the text's content (case, symbols, word variety), the
-other its page metadata (source, language, size, lines).  Both start from the
-labelled documents.  In every round each model labels the unlabelled
-documents it is surest about, and the other one trains on those as well.  A
-third logistic model, fitted on labelled documents that neither has seen,
-calibrates the two and combines them.
-
-Fitting uses at most ``MAX_LABELLED`` labelled and ``MAX_UNLABELLED``
-unlabelled documents, chosen by a hash of their id.  The fitted models are
-plain column expressions, so all documents are scored where they are read,
-without a shuffle.
+One model reads the text: its words, the runs of symbols between them, and
+pairs of neighbouring ones.  The other sees only the page's metadata: source,
+language and stated size.  Both are naive Bayes models on hashed features, so
+they are nothing but counts by class.
+
+Both start from labelled documents.  In every round each model judges all
+documents, and those it is sure about add to the counts of the other model.
+Whether a model is sure is decided by its calibrated probability, from labelled
+documents that neither has learned from.  The same documents finally weigh the
+two views against each other.
+
+At most ``MAX_LABELLED`` labelled documents take part, chosen by a hash of
+their id; all others count as unlabelled.  Counts are added up in Spark, and
+only their sums, one for each class and feature bucket, reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+import re
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.storage import corpus_table
+from courtline.llm.storage import corpus_table, sliced, stored
+from courtline.llm.words import WordHashes, mix, to_bytes
 
 MAX_LABELLED = 20_000
-MAX_UNLABELLED = 20_000
-ROUNDS = 3
+ROUNDS = 2
 CONFIDENT = 0.98
-RIDGE = 1e-3
-SOURCE_BUCKETS = 8
-CONTENT_FEATURES, METADATA_FEATURES = 5, 4 + SOURCE_BUCKETS - 1
+BUCKETS = 1 << 16
+#: Occurrences that a bucket is given before any are seen, so that rare words say little.
+PRIOR = 50.0
+TEXT, METADATA = 0, 1
+#: Columns of ``view_scores`` for each view.
+_SCORES = [[0, 1], [2]]
+_COLUMNS = ["text", "source", "lang", "n_chars"]
+#: A word, or a run of other signs without white space.
+_TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+")
+_MASK, _NEXT = np.uint64(BUCKETS - 1), np.uint64(0x9E3779B97F4A7C15)
 
 
-def measures() -> Column:
-    """All that the features need to know of a row, with each search of its text done once."""
-    text = F.coalesce("text", F.lit(""))
-    counts = {"upper": "[A-Z]", "symbols": r"[#$%&*!|<>{}\[\]@~^=+_\\/]", "gaps": r"\s+", "breaks": "\n"}
-    return F.struct(F.length(text).alias("size"),
-                    F.size(F.array_distinct(F.split(text, r"\s+"))).alias("distinct"),
-                    *[F.regexp_count(text, F.lit(pattern)).alias(name) for name, pattern in counts.items()],
-                    F.pmod(F.xxhash64("source"), F.lit(SOURCE_BUCKETS)).alias("source"),
-                    F.coalesce(F.col("lang") == "en", F.lit(False)).alias("english"))
+@lru_cache(maxsize=1)
+def _hashes() -> WordHashes:
+    """The worker's word hashes, kept from task to task."""
+    return WordHashes()
 
 
-def content_features(row: Column) -> list[Column]:
-    """The text itself, from its ``measures``."""
-    size, words = row["size"] + 1, row["gaps"] + 1
-    variety = row["distinct"] / words
-    return [F.sqrt(row["upper"] / size), F.sqrt(row["symbols"] / size), variety,
-            variety * F.log10(words.cast("double")), F.log10(size / words)]
+def text_features(text: str | None) -> np.ndarray:
+    """Buckets of a text's tokens and of its pairs of neighbouring tokens.
 
+    Tokens that repeat one of the two before them also count in bucket 0,
+    whatever they are.
+    """
+    words = _hashes().of(_TOKEN.findall(to_bytes(text)))
+    again = np.count_nonzero((words[2:] == words[1:-1]) | (words[2:] == words[:-2]))
+    return (np.concatenate([words, mix(words[:-1] * _NEXT + words[1:]), np.zeros(again, np.uint64)])
+            & _MASK).astype(np.int64)
+
+
+def metadata_features(source: str | None, lang: str | None, size: int | None) -> np.ndarray:
+    """Buckets of a page's source, language, both together, and magnitude."""
+    values = [f"source {source}", f"lang {lang}", f"both {source} {lang}", f"size {(size or 0).bit_length()}"]
+    return (_hashes().of([v.encode("utf-8", "surrogatepass") for v in values]) & _MASK).astype(np.int64)
 
-def metadata_features(row: Column) -> list[Column]:
-    """The page around the text, from its ``measures``."""
-    size = F.log10(row["size"] + F.lit(1.0))
-    return [size, size * size, F.log10((row["breaks"] + 1).cast("double")), row["english"],
-            *[row["source"] == i for i in range(SOURCE_BUCKETS - 1)]]
+
+def _features(rows: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both views of each row of ``_COLUMNS``."""
+    for text, source, lang, size in rows:
+        yield text_features(text), metadata_features(source, lang, size)
 
 
 class Logistic:
     """Logistic regression on standardised features, fitted by Newton steps."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray):
+    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1e-3):
         self.mean, self.scale = x.mean(0), x.std(0) + 1e-9
         z = np.column_stack([(x - self.mean) / self.scale, np.ones(len(x))])
         self.weights = np.zeros(z.shape[1])
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(z @ self.weights, -30, 30)))
-            slope = z.T @ (p - y) / len(y) + RIDGE * self.weights
-            curve = (z * (p * (1 - p))[:, None]).T @ z / len(y) + RIDGE * np.eye(z.shape[1])
+            slope = z.T @ (p - y) / len(y) + ridge * self.weights
+            curve = (z * (p * (1 - p))[:, None]).T @ z / len(y) + ridge * np.eye(z.shape[1])
             self.weights -= np.linalg.solve(curve, slope)
 
-    def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1], -30, 30)
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        logit = (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
-    def column(self, features: list[Column]) -> Column:
-        """``logit`` as an expression."""
-        slopes = self.weights[:-1] / self.scale
-        start = F.lit(float(self.weights[-1] - (slopes * self.mean).sum()))
-        total = reduce(lambda a, b: a + b, [f.cast("double") * F.lit(float(w))
-                                            for f, w in zip(features, slopes)], start)
-        return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))
 
+def log_ratios(counts: np.ndarray) -> np.ndarray:
+    """For each view and bucket, how much more frequent it is in good documents.
 
-def co_train(views: list[np.ndarray], y: np.ndarray, pools: list[np.ndarray]) -> list[Logistic]:
-    """Fit one model per view; ``pools`` are the unlabelled rows in each view."""
-    models = [Logistic(x, y) for x in views]
-    for _ in range(ROUNDS):
-        sure = [1 / (1 + np.exp(-m.logit(pool))) for m, pool in zip(models, pools)]
-        models = []
-        for own, other in ((0, 1), (1, 0)):
-            p = sure[other]
-            known = (p >= CONFIDENT) | (p <= 1 - CONFIDENT)
-            models.append(Logistic(np.concatenate([views[own], pools[own][known]]),
-                                   np.concatenate([y, p[known] > 0.5])))
-    return models
+    ``counts`` has a view, a class and a bucket axis.  ``PRIOR`` is added to
+    each class in proportion to its size.
+    """
+    total = counts.sum(2, keepdims=True) + 1.0
+    shares = (counts + PRIOR * total / total.mean(1, keepdims=True)) / total
+    return np.log(shares[:, 1] / shares[:, 0])
 
 
-def _of_row(value: Callable[[Column], Column]) -> Column:
-    """``value`` of a row's ``measures``, which as an array's only item are taken once."""
-    return F.transform(F.array(measures()), value)[0]
+def view_scores(ratios: np.ndarray, rows: list) -> np.ndarray:
+    """How good each row looks in both views, 0 for an empty text.
 
+    The text has its mean log ratio and the weight of its bad parts, which a
+    long good part would hide in the mean; the metadata have their mean.
+    """
+    scores = np.zeros((len(rows), 3))
+    for score, (text, metadata) in zip(scores, _features(rows)):
+        if len(text):
+            found = ratios[TEXT][text]
+            score[:2] = found.mean(), np.sqrt((np.minimum(found, 0) ** 2).mean())
+        score[2] = ratios[METADATA][metadata].mean()
+    return scores
+
+
+def _rows(batch: pa.RecordBatch) -> list:
+    return list(zip(*(batch.column(c).to_pylist() for c in _COLUMNS)))
 
-def _views(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Label and both views of the ``chosen`` ids, whose number is bounded."""
-    def features(row: Column) -> Column:
-        return F.array(*[f.cast("double") for f in content_features(row) + metadata_features(row)])
 
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("good", _of_row(features).alias("x")).toPandas()
-    x = np.array(rows["x"].tolist()).reshape(len(rows), CONTENT_FEATURES + METADATA_FEATURES)
-    return rows["good"].to_numpy(float), [x[:, :CONTENT_FEATURES], x[:, CONTENT_FEATURES:]]
+def _counted(docs: DataFrame, teach) -> np.ndarray:
+    """Feature counts by view and class over all rows of ``docs``.
+
+    ``teach(batch, rows)`` gives for each row the class that it has for either
+    view, -1 for none.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2, BUCKETS), np.int64)
+        for batch in sliced(batches):
+            rows = _rows(batch)
+            classes = teach(batch, rows)
+            taught = np.flatnonzero((classes >= 0).any(1))
+            for row, views in zip(taught, _features([rows[i] for i in taught])):
+                for view, x in enumerate(views):
+                    if classes[row, view] >= 0:
+                        counts[view, classes[row, view]] += np.bincount(x, minlength=BUCKETS)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.ravel()[found])], ["at", "n"])
+
+    found = docs.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(4 * BUCKETS)
+    counts[found["at"].to_numpy(np.int64)] = found["n"].to_numpy(float)
+    return counts.reshape(2, 2, BUCKETS)
+
+
+def _known_scores(known: DataFrame, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """View scores and labels of the bounded rows of ``known``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            scores = view_scores(ratios, _rows(batch))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, scores.T), batch.column("good")], ["a", "b", "c", "good"])
+
+    found = known.mapInArrow(run, "a double, b double, c double, good int").toPandas()
+    return found[["a", "b", "c"]].to_numpy(float), found["good"].to_numpy(float)
 
 
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """Fit on ``labels`` (``doc_id``, ``quality`` 1 or 0) and return the
     probability that a row of ``docs`` is a good document, as an expression
-    over its ``text``, ``source`` and ``lang``.
+    over its ``text``, ``source``, ``lang`` and ``n_chars``.
 
-    Ids labelled both ways count as bad; null ids and labels are ignored.  Null
-    columns count as empty.  Without examples of both kinds every row scores 1.
+    Ids labelled both ways count as bad; null ids and labels are ignored.  A null
+    text counts as empty, other nulls as values of their own.  Without examples
+    of both kinds every row scores 1.  Other columns of ``docs`` may have any name.
     """
-    known = labels.where("doc_id is not null and quality is not null") \
-        .groupBy("doc_id").agg(F.min("quality").alias("good"))
-    order = F.xxhash64("doc_id")
-    y, views = _views(docs, known.orderBy(order).limit(MAX_LABELLED))
-    if len(set(y)) < 2:
+    docs = docs.select("doc_id", *_COLUMNS[:3], F.col("n_chars").cast("long").alias("n_chars"))
+    chosen = labels.where("doc_id is not null and quality is not null") \
+        .groupBy("doc_id").agg(F.min("quality").cast("int").alias("good")) \
+        .orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
+    chosen = stored(chosen, "quality-labels")
+    known = stored(docs.join(F.broadcast(chosen), "doc_id"), "quality-examples")
+    classes = {r["good"]: r["rows"] for r in known.groupBy("good").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    if len(classes) < 2:
         return F.lit(1.0)
-    others = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti") \
-        .distinct().orderBy(order).limit(MAX_UNLABELLED)
-    pools = _views(docs, others.withColumn("good", F.lit(None).cast("int")))[1]
-
-    fit = np.arange(len(y)) % 4 != 0
-    if min(len(set(y[fit])), len(set(y[~fit]))) < 2:
-        fit = np.ones(len(y), bool)
-    models = co_train([x[fit] for x in views], y[fit], pools)
-    rest = ~fit if not fit.all() else fit
-    both = Logistic(np.column_stack([m.logit(x[rest]) for m, x in zip(models, views)]), y[rest])
-
-    def score(row: Column) -> Column:
-        views = models[0].column(content_features(row)), models[1].column(metadata_features(row))
-        return 1 / (1 + F.exp(-both.column(list(views))))
-
-    return _of_row(score)
+    # Each fourth example of a class, by a hash of its id, is kept for calibration.
+    held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0
+    fit, rest = known.where(~held), known.where(held)
+    if min(part.select("good").distinct().count() for part in (fit, rest)) < 2:
+        fit = rest = known
+    labelled = _counted(fit, lambda batch, rows: np.repeat(batch.column("good").to_numpy()[:, None], 2, 1))
+    others, counts = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti"), labelled
+    context = docs.sparkSession.sparkContext
+    for _ in range(ROUNDS):
+        ratios = log_ratios(counts)
+        x, y = _known_scores(rest, ratios)
+        shared = context.broadcast((ratios, [Logistic(x[:, own], y) for own in _SCORES]))
+
+        def teach(batch: pa.RecordBatch, rows: list, shared=shared) -> np.ndarray:
+            ratios, judges = shared.value
+            scores = view_scores(ratios, rows)
+            sure = [judge.probability(scores[:, own]) for own, judge in zip(_SCORES, judges)]
+            classes = [np.where(p >= CONFIDENT, 1, np.where(p <= 1 - CONFIDENT, 0, -1)) for p in sure]
+            return np.stack([classes[METADATA], classes[TEXT]], 1)
+        counts = labelled + _counted(others, teach)
+
+    ratios = log_ratios(counts)
+    final = context.broadcast((ratios, Logistic(*_known_scores(rest, ratios))))
+
+    @F.pandas_udf("double")
+    def score(text: pd.Series, source: pd.Series, lang: pd.Series, size: pd.Series) -> pd.Series:
+        ratios, judge = final.value
+        size = size.astype("Int64").astype(object).where(size.notna(), None)
+        return pd.Series(judge.probability(view_scores(ratios, list(zip(text, source, lang, size)))))
+
+    return score("text", "source", "lang", F.col("n_chars").cast("long"))
 
 
 def score_quality_job(spark: SparkSession, root: str) -> DataFrame:

@@ -252,15 +252,64 @@ modification, are permitted provided that the following conditions are met:"""
 
 
 def test_quality_separates_held_out_documents(spark):
+    """Made-up junk: shouting, lists of links and stammering, among ordinary prose."""
     rng = random.Random(6)
-    texts = [prose(rng, 90) if i % 3 else prose(rng, 90).upper().replace(" ", " !!$ ") for i in range(300)]
-    docs = frame(spark, [*texts, None, ""])
-    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)] + [(None, 1), (5, None)],
+    junk = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "),
+            lambda t: " ".join(w for w in t.split() for _ in range(6))]
+    texts = [prose(rng, 90) if i % 3 else junk[i // 3 % 3](prose(rng, 90)) for i in range(600)]
+    docs = frame(spark, [*texts, None, ""]).withColumn("good", F.lit("x")).withColumn("score", F.lit("y"))
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(400)] + [(None, 1), (5, None)],
                                    "doc_id long, quality int")
     kept = {r["doc_id"]: r["s"] >= 0.5 for r in docs.select(
         "doc_id", quality.quality_score(docs, labels).alias("s")).collect()}
-    assert [kept[i] for i in range(200, 300)] == [i % 3 > 0 for i in range(200, 300)]
+    assert len(kept) == 602
+    assert sum(kept[i] == (i % 3 > 0) for i in range(400, 600)) >= 198
     assert docs.where(quality.quality_score(docs, labels.limit(0)) < 1).count() == 0
+    assert docs.limit(0).select(quality.quality_score(docs.limit(0), labels)).count() == 0
+
+
+def test_views_teach_each_other(spark, monkeypatch):
+    """All labelled junk shouts.  Unlabelled junk from the same source has links
+    instead, which the text view can only learn from the page's source."""
+    monkeypatch.setattr(quality, "PRIOR", 5.0)
+    rng = random.Random(9)
+    rows = []
+    for i in range(900):
+        text, bad = prose(rng, 60), i % 2 == 0
+        if bad:
+            text = text.upper().replace(" ", "!! ") if i < 400 else text.replace(" ", " | ")
+        source = f"new{i}" if i >= 800 else "spam" if bad else f"web{i % 7}"
+        rows.append((i, text, "en", source, 500))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+
+    def gap():
+        """By how much good pages of new sources score above junk there."""
+        rows = docs.where("doc_id >= 800").select("doc_id", quality.quality_score(docs, labels).alias("s")).collect()
+        return np.mean([r["s"] * (1 if r["doc_id"] % 2 else -1) for r in rows]) * 2
+    together = gap()
+    monkeypatch.setattr(quality, "ROUNDS", 0)
+    assert together > 0.5 and together > gap() + 0.2
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Junk, a copy and a shared passage go; every other document is packed whole."""
+    rng = random.Random(12)
+    texts = [prose(rng, 120) for _ in range(200)]
+    passage = prose(rng, 80)
+    for i in range(40, 200, 4):
+        texts[i] = texts[i].upper().replace(" ", "!! ")
+    texts[1], texts[2] = f"{texts[1]} {passage}", f"{texts[2]} {passage}"
+    docs = frame(spark, [*texts, texts[7]]).select("doc_id", "text", "lang", "source", "n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i < 40 or i % 4 > 0)) for i in range(160)], "doc_id long, quality int") \
+        .write.parquet(str(tmp_path / "labels.parquet"))
+    packed = {r["doc_id"]: r["n_tokens"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(packed) == {i for i in range(200) if i < 40 or i % 4}
+    assert packed[2] < packed[1] - 60
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "none" / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_packing(spark, corpus):
