@@ -69,6 +69,20 @@ def _encoder(model: str) -> Encoder:
     return Encoder(model)
 
 
+def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every whole text, 0 for a null or empty one."""
+    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(shared.value).encode
+        for batch in sliced(batches):
+            counts = [len(encode(text or "")) // 4 for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long")
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
                      end_id: int = END_ID) -> DataFrame:
     """Token ids of every whole text and its end mark, cut where they exceed ``capacity``.

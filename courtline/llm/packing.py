@@ -7,16 +7,20 @@ documents of like length form batches of at most ``token_budget`` padded
 tokens.  Documents longer than the budget are batches of their own: texts are
 never cut.
 
-The histogram has a bounded number of lengths: up to ``_EXACT`` tokens each
-length stands alone, longer ones are rounded up by less than one in 64.
+The histogram has one row for each length that occurs, so its size follows the
+longest document, not the corpus.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import os
+from collections import deque
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.llm.complement_packing import TOKENIZER_FILE, token_counts
 from courtline.llm.storage import corpus_table, stored
 
 BUCKETS = 16
@@ -31,38 +35,50 @@ def token_count(text: Column) -> Column:
 
 
 def rounded_length(length: Column) -> Column:
-    """The histogram's length for a document: never less than its own."""
+    """A document's length in coarse steps, by which documents of like length
+    are kept together."""
     step = F.when(length <= _EXACT, F.lit(1)) \
         .otherwise(F.pow(F.lit(2.0), F.floor(F.log2(length / _EXACT)))).cast("long")
     return (F.ceil(length / step) * step).cast("long")
 
 
-def best_edges(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
+def best_edges(lengths: Sequence[int], counts: Sequence[int], buckets: int) -> list[int]:
     """Upper edges of at most ``buckets`` buckets with the least total padding.
 
     ``lengths`` are distinct and ascending.  Tokens without padding are the
-    same for any choice, so the padded total is minimised.
+    same for any choice, so the padded total is minimised.  For a bucket that
+    ends at length n, the best one before it is the lowest of many lines at n.
+    Their slopes fall with every bucket end, so the lowest line only moves on,
+    and one pass over the lengths finds it for all.
     """
-    if len(lengths) == 0:
+    if not lengths:
         return []
-    before = np.concatenate(([0.0], np.cumsum(counts, dtype=np.float64)))
-    # cost[i, j]: documents i to j - 1 padded to the last one's length.
-    cost = (before[None, 1:] - before[:-1, None]) * lengths[None, :]
-    cost[np.tril_indices(len(lengths), -1)] = np.inf
-    best, choices = cost[0], []
+    upto, total = [], 0
+    for count in counts:
+        total += count
+        upto.append(total)
+    best, choices = [n * u for n, u in zip(lengths, upto)], []
     for _ in range(min(buckets, len(lengths)) - 1):
-        total = cost[1:] + best[:-1, None]
-        start = total.argmin(0) + 1
-        split = total[start - 1, np.arange(len(lengths))]
-        choices.append(np.where(split < best, start, 0))
-        best = np.minimum(best, split)
-    edges, end = [], len(lengths)
-    for choice in [*reversed(choices), None]:
-        edges.append(int(lengths[end - 1]))
-        end = 0 if choice is None else int(choice[end - 1])
-        if end == 0:
-            break
-    return edges[::-1]
+        lines, least, choice = deque(), list(best), [-1] * len(lengths)
+        for j, length in enumerate(lengths):
+            while len(lines) > 1 and lines[1][1] - lines[1][0] * length <= lines[0][1] - lines[0][0] * length:
+                lines.popleft()
+            if lines and (padded := upto[j] * length + lines[0][1] - lines[0][0] * length) < least[j]:
+                least[j], choice[j] = padded, lines[0][2]
+            slope, start = upto[j], best[j]
+            while len(lines) > 1 and (start - lines[-2][1]) * (lines[-1][0] - lines[-2][0]) \
+                    <= (lines[-1][1] - lines[-2][1]) * (slope - lines[-2][0]):
+                lines.pop()
+            lines.append((slope, start, j))
+        best = least
+        choices.append(choice)
+    edges, end = [], len(lengths) - 1
+    for choice in reversed(choices):
+        edges.append(lengths[end])
+        end = choice[end]
+        if end < 0:
+            return edges[::-1]
+    return [lengths[end], *edges[::-1]]
 
 
 def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
@@ -79,10 +95,10 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
     sized = stored(docs.select("doc_id", length.alias("n_tokens"))
                    .withColumns({"rounded": rounded_length(F.col("n_tokens")),
                                  "nr": F.monotonically_increasing_id()}), "packing-lengths")
-    histogram = sized.groupBy("rounded").agg(F.count(F.lit(1)).alias("n")).toPandas() \
-        .sort_values("rounded")
-    edges = best_edges(histogram["rounded"].to_numpy(np.float64), histogram["n"].to_numpy(), buckets)
-    edge = F.coalesce(*[F.when(F.col("rounded") <= e, F.lit(e)) for e in edges], F.lit(0)).cast("long")
+    histogram = sized.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n")).toPandas() \
+        .sort_values("n_tokens")
+    edges = best_edges(histogram["n_tokens"].tolist(), histogram["n"].tolist(), buckets)
+    edge = F.coalesce(*[F.when(F.col("n_tokens") <= e, F.lit(e)) for e in edges], F.lit(0)).cast("long")
 
     # Rows are numbered inside small shards; the shards' sizes give their offsets.
     spark = docs.sparkSession
@@ -102,6 +118,15 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
         F.floor(at / rows).cast("long").alias("batch_id"), (at % rows).cast("int").alias("slot"))
 
 
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Assign every row of ``docs`` to a batch by its token ids and an end mark.
+
+    The folder with the tokenizer is the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack(token_counts(docs, path), F.col("n_tokens") + 1)
+
+
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Batches of all documents."""
-    return pack(corpus_table(spark, root, "documents"))
+    return pack_tokens(corpus_table(spark, root, "documents"))

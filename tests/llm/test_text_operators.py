@@ -323,6 +323,15 @@ def test_packing(spark, corpus):
     assert packing.pack(frame(spark, [])).count() == 0
 
 
+def test_token_budget_holds_in_tokens(spark):
+    library = packing.token_counts(frame(spark, ["one two", None, "漢字 漢字"] * 9),
+                                   os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    tokens = {r["doc_id"]: r["n_tokens"] + 1 for r in library.collect()}
+    rows = packing.pack_tokens(frame(spark, ["one two", None, "漢字 漢字"] * 9)).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in rows} == tokens and tokens[0] == 3 and tokens[1] == 1
+    assert all(r["padded_tokens"] == r["n_tokens"] for r in rows)
+
+
 def test_bucket_edges_are_optimal():
     rng = np.random.default_rng(0)
     for _ in range(30):
@@ -332,7 +341,7 @@ def test_bucket_edges_are_optimal():
         def padded(edges):
             return sum(c * min(e for e in edges if e >= n) for n, c in zip(lengths, counts))
         best = min(padded([*e, lengths[-1]]) for k in range(3) for e in combinations(lengths[:-1], k))
-        assert padded(packing.best_edges(lengths, counts, 3)) == best
+        assert padded(packing.best_edges(lengths.tolist(), counts.tolist(), 3)) == best
 
 
 def test_empty_and_repeated_rows(spark, corpus):
