@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.minhash_dedup import near_duplicates
-from courtline.llm.packing import pack
+from courtline.llm.packing import pack_tokens
 from courtline.llm.quality import quality_score
 from courtline.llm.storage import corpus_table, stored
 from courtline.llm.substring_dedup import remove_repeats
@@ -47,7 +47,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every document to a padded batch."""
-    return pack(docs)
+    return pack_tokens(docs)
 
 
 STAGES = [
