@@ -18,18 +18,18 @@ only their sums, one for each class and feature bucket, reach the driver.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.storage import corpus_table, sliced, stored
-from courtline.llm.words import WordHashes, mix, to_bytes
+from courtline.llm.words import mix, to_bytes
 
 MAX_LABELLED = 20_000
 ROUNDS = 2
@@ -41,15 +41,39 @@ TEXT, METADATA = 0, 1
 #: Columns of ``view_scores`` for each view.
 _SCORES = [[0, 1], [2]]
 _COLUMNS = ["text", "source", "lang", "n_chars"]
-#: A word, or a run of other signs without white space.
-_TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+")
 _MASK, _NEXT = np.uint64(BUCKETS - 1), np.uint64(0x9E3779B97F4A7C15)
+_SEGMENT = 1 << 20
+#: White space, then the bytes of words, then all other signs.
+_KINDS = np.array([0 if bytes([b]).isspace() else 1 if b >= 0x80 or bytes([b]).isalnum() else 2
+                   for b in range(256)], np.int8)
 
 
 @lru_cache(maxsize=1)
-def _hashes() -> WordHashes:
-    """The worker's word hashes, kept from task to task."""
-    return WordHashes()
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2 ** 64, and their inverses."""
+    base = int(_NEXT)
+    factors = np.full((2, _SEGMENT), np.uint64(1))
+    factors[0, 1:], factors[1, 1:] = _NEXT, np.uint64(pow(base, -1, 1 << 64))
+    return tuple(np.cumprod(factors, axis=1))
+
+
+def token_hashes(data: bytes) -> np.ndarray:
+    """Hashes of a text's tokens: its words, and runs of other signs without white space.
+
+    Each token is hashed as a polynomial of its bytes, all at once from sums
+    over the whole text.  Texts are read in segments of ``_SEGMENT`` bytes; a
+    token across their edge counts as two.
+    """
+    up, down = _powers()
+    found = [np.zeros(0, np.uint64)]
+    for at in range(0, len(data), _SEGMENT):
+        part = np.frombuffer(data, np.uint8, min(_SEGMENT, len(data) - at), at)
+        kinds = _KINDS[part]
+        starts = np.flatnonzero(np.diff(kinds, prepend=np.int8(0)))
+        if len(starts):
+            sums = np.add.reduceat((part + np.uint64(1)) * up[:len(part)], starts) * down[starts]
+            found.append(mix(sums[kinds[starts] > 0]))
+    return np.concatenate(found)
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -58,16 +82,21 @@ def text_features(text: str | None) -> np.ndarray:
     Tokens that repeat one of the two before them also count in bucket 0,
     whatever they are.
     """
-    words = _hashes().of(_TOKEN.findall(to_bytes(text)))
+    words = token_hashes(to_bytes(text))
     again = np.count_nonzero((words[2:] == words[1:-1]) | (words[2:] == words[:-2]))
     return (np.concatenate([words, mix(words[:-1] * _NEXT + words[1:]), np.zeros(again, np.uint64)])
             & _MASK).astype(np.int64)
 
 
+@lru_cache(maxsize=100_000)
+def _bucket(value: str) -> int:
+    return xxhash.xxh3_64_intdigest(to_bytes(value)) % BUCKETS
+
+
 def metadata_features(source: str | None, lang: str | None, size: int | None) -> np.ndarray:
     """Buckets of a page's source, language, both together, and magnitude."""
     values = [f"source {source}", f"lang {lang}", f"both {source} {lang}", f"size {(size or 0).bit_length()}"]
-    return (_hashes().of([v.encode("utf-8", "surrogatepass") for v in values]) & _MASK).astype(np.int64)
+    return np.array([_bucket(v) for v in values])
 
 
 def _features(rows: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -139,7 +168,7 @@ def _counted(docs: DataFrame, teach) -> np.ndarray:
             for row, views in zip(taught, _features([rows[i] for i in taught])):
                 for view, x in enumerate(views):
                     if classes[row, view] >= 0:
-                        counts[view, classes[row, view]] += np.bincount(x, minlength=BUCKETS)
+                        np.add.at(counts[view, classes[row, view]], x, 1)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.ravel()[found])], ["at", "n"])
 

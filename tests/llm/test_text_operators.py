@@ -268,6 +268,16 @@ def test_quality_separates_held_out_documents(spark):
     assert docs.limit(0).select(quality.quality_score(docs.limit(0), labels)).count() == 0
 
 
+def test_tokens_hash_alike_wherever_they_stand():
+    words = b"one two!! \xc3\xa9t\xc3\xa9 ... one\n!! two ||"
+    found = quality.token_hashes(b"  " + words)
+    names = ["one", "two", "!!", "ete", "...", "one", "!!", "two", "||"]
+    assert len(found) == len(names)
+    assert [[a == b for b in names] for a in names] == (found[:, None] == found).tolist()
+    assert len(quality.token_hashes(b"")) == len(quality.token_hashes(b" \n")) == 0
+    assert len(quality.token_hashes(b"ab " * 1_000_000)) in range(1_000_000, 1_000_004)
+
+
 def test_views_teach_each_other(spark, monkeypatch):
     """All labelled junk shouts.  Unlabelled junk from the same source has links
     instead, which the text view can only learn from the page's source."""
