@@ -1,28 +1,40 @@
 """Team form kept current as team lines stream in.
 
-Each micro-batch appends its raw lines to a history log, then recomputes the
-trailing form of the teams it touched - a team's form depends only on its
-own lines, so other teams' values stay valid - and writes those teams' game
-rows to an upsert log.  A late line thereby changes the values of the
-team's later games, a repeated line is removed by the latest-delivery rule
-and a corrected line replaces the earlier delivery.  Replaying a batch after
-a failure overwrites its own earlier attempt in both logs.
+A line is part of the form of its team's next ten games, and of no others.  So
+each micro-batch writes its lines to a log, finds the games from each changed
+line up to the tenth after it, and writes the form of these games alone to an
+upsert log.  A line that a correction moves to another date changes the games
+after its old place as well.  A repeated line is removed by the latest-delivery
+rule.  Replaying a batch after a failure overwrites its own earlier attempt in
+both logs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.plans.cleaning import current_team_lines
+from courtline.plans.cleaning import current_team_box, current_team_lines
 from courtline.plans.moneyline import trailing_team_form
 from courtline.sources.schemas import TEAM_BOX
-from courtline.streaming.upserts import current_rows, write_batch
+from courtline.streaming.upserts import current_rows, epoch_folder, newest_epoch, write_batch
 
 FORM_KEYS = ["game_id", "team_id"]
+PLACE = ["team_id", "game_date", "game_id"]
 FORM_COLUMNS = ["game_id", "team_id", "pts_roll", "win_rate_roll", "rest_days"]
 
 
+def games_after(lines: DataFrame, changed: DataFrame, n: int = 10) -> DataFrame:
+    """Keys of the lines at the places in ``changed`` and of the ``n`` after each."""
+    both = lines.select(*PLACE, F.lit(1).alias("_line")).union(changed.select(*PLACE, F.lit(0)))
+    upto = Window.partitionBy("team_id").orderBy("game_date", "game_id", "_line") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = both.withColumn("_nth", F.sum("_line").over(upto))
+    before = F.max(F.when(F.col("_line") == 0, F.col("_nth"))).over(upto)
+    return numbered.withColumn("_since", F.col("_nth") - before) \
+        .filter((F.col("_line") == 1) & (F.col("_since") <= n + 1)).select(*FORM_KEYS)
+
+
 def start_team_form(spark: SparkSession, source: str, schedule: DataFrame, out: str,
                     files_per_trigger: int | None = None, available_now: bool = True):
     reader = spark.readStream.schema(TEAM_BOX)
@@ -31,12 +43,21 @@ def start_team_form(spark: SparkSession, source: str, schedule: DataFrame, out:
     lines = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/raw", batch_id)
-        teams = batch.select("team_id").distinct()
-        history = spark.read.parquet(f"{out}/raw").drop("batch_id") \
-            .join(teams, "team_id", "left_semi")
-        form = trailing_team_form(current_team_lines(history, schedule))
-        write_batch(form.select(*FORM_COLUMNS), f"{out}/form", batch_id)
+        latest = [F.col("loaded_at"), F.col("feed_seq")]
+        log_path = epoch_folder(spark, f"{out}/lines", batch_id, FORM_KEYS, latest)
+        form_path = epoch_folder(spark, f"{out}/form", batch_id, FORM_KEYS)
+        write_batch(current_team_box(batch), log_path, batch_id)
+        log = spark.read.parquet(log_path)
+        new = log.filter(F.col("batch_id") == batch_id)
+        log = log.join(new.select("team_id").distinct(), "team_id", "left_semi")
+        lines = current_team_lines(log.drop("batch_id"), schedule)
+        # Old and new places of the lines that came, and of games that only now count as played.
+        changed = log.join(new.select(*FORM_KEYS), FORM_KEYS, "left_semi").select(*PLACE)
+        known = current_rows(spark, form_path, FORM_KEYS)
+        if known is not None:
+            changed = changed.union(lines.join(known, FORM_KEYS, "left_anti").select(*PLACE))
+        form = trailing_team_form(lines).join(games_after(lines, changed), FORM_KEYS, "left_semi")
+        write_batch(form.select(*FORM_COLUMNS), form_path, batch_id)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return lines.writeStream.foreachBatch(upsert) \
@@ -45,7 +66,8 @@ def start_team_form(spark: SparkSession, source: str, schedule: DataFrame, out:
 
 
 def current_team_form(spark: SparkSession, out: str) -> DataFrame:
-    rows = current_rows(spark, f"{out}/form", FORM_KEYS)
+    path = newest_epoch(spark, f"{out}/form")
+    rows = path and current_rows(spark, path, FORM_KEYS)
     if rows is None:
         return spark.createDataFrame([], "game_id string, team_id bigint, pts_roll double, "
                                          "win_rate_roll double, rest_days int")
