@@ -30,7 +30,7 @@ from courtline.plans import diagnostics
 from courtline.plans.cleaning import (CURRENT_TEAM_BOX_CTE, FINAL_GAMES_CTE,
                                       TEAM_GAMES_CTE, current_team_box,
                                       current_team_lines, final_games, written_team_games)
-from courtline.plans.stored import input_version, model_path, store_model, stored_rows
+from courtline.plans.stored import input_version, model_path, store_model, stored_rows, written
 from courtline.session import new_run_dir
 from courtline.sources.tables import LeagueTables
 
@@ -207,9 +207,9 @@ def fit_moneyline_model(features: DataFrame, parts: DataFrame, seed: int = 42,
     either, so a minimum of ``min_leaf`` games per leaf is the regulariser.
     Without validation games the training games' losses decide.
     The returned pipeline starts with the imputing scaler."""
-    data = features.join(parts, "game_id").filter(F.col("part") != "test")
-    data = data.withColumn("is_validation", F.col("part") == "validation") \
-        .withColumn("label", F.col("home_win").cast("double")).persist()
+    data = written(features.join(parts, "game_id").filter(F.col("part") != "test").select(
+        (F.col("part") == "validation").alias("is_validation"), F.col("home_win").cast("double").alias("label"),
+        *FEATURES), "moneyline-training")
     stats = training_statistics(data.filter(~F.col("is_validation")), FEATURES)
     scaler = Pipeline(stages=[
         SQLTransformer(statement=standardizer_statement(stats)),
@@ -230,7 +230,6 @@ def fit_moneyline_model(features: DataFrame, parts: DataFrame, seed: int = 42,
             break
         budget = min(2 * budget, max_rounds)
     ready.unpersist()
-    data.unpersist()
     return PipelineModel([*scaler.stages, first_trees(model, rounds)])
 
 
@@ -240,8 +239,14 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("p", vector_to_array("probability")[1])
 
 
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table of the tables as they are now, which splits, fits and
+    scores read several times."""
+    return stored_rows(spark, "moneyline-table", _version(spark, root), lambda: _features(spark, root))
+
+
 def _fitted(spark: SparkSession, root: str) -> PipelineModel:
-    features = _features(spark, root)
+    features = _stored_features(spark, root)
     return fit_moneyline_model(features, moneyline_splits(features))
 
 
@@ -271,7 +276,7 @@ def scored_test_games(spark: SparkSession, root: str) -> DataFrame:
     path = stored_model_path(spark, root)
 
     def build() -> DataFrame:
-        features = _features(spark, root)
+        features = _stored_features(spark, root)
         test = moneyline_splits(features).filter(F.col("part") == "test")
         scored = score(PipelineModel.load(path), features.join(test, "game_id", "left_semi"))
         return scored.select("game_id", "game_date", "home_win", "p",
@@ -447,7 +452,7 @@ def moneyline_test_report_job(spark: SparkSession, root: str) -> DataFrame:
 def moneyline_season_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     """The money-line model's figures in each season, trained on earlier ones."""
     games = final_games(LeagueTables(spark, root).game_schedule)
-    return season_evaluation(_features(spark, root), games.select("game_id", "season"))
+    return season_evaluation(_stored_features(spark, root), games.select("game_id", "season"))
 
 
 def moneyline_calibration_job(spark: SparkSession, root: str) -> DataFrame:
