@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from courtline.plans import moneyline
+from courtline.plans import moneyline, outcome_models
 
 SHUFFLE_PARTITIONS = 60
 
@@ -44,3 +44,11 @@ def test_moneyline_trees_grow_on_few_partitions(many_partitions):
     parts = rows.select("game_id", F.when(F.col("game_id") < "3", "train").otherwise("validation").alias("part"))
     tasks = tree_tasks(many_partitions, lambda: moneyline.fit_moneyline_model(rows, parts, max_rounds=2))
     assert tasks and max(tasks) < SHUFFLE_PARTITIONS / 2
+
+
+def test_split_games_lie_in_few_partitions(many_partitions):
+    rows = numbered(many_partitions, []).withColumn("game_date", F.date_add(F.lit("2024-01-01").cast("date"),
+                                                                            F.col("game_id").cast("int") % 9))
+    split = outcome_models._split(rows)
+    assert split.rdd.getNumPartitions() < SHUFFLE_PARTITIONS / 2
+    assert split.filter("train").count() == 320
