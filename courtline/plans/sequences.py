@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from courtline.operators.ordering import with_head_flag
 from courtline.plans.cleaning import written_team_games
 from courtline.plans.four_factors import matchup_sequences
+from courtline.plans.stored import written
 
 # The forward pass runs in Python workers; shipping this module's functions
 # and weight class by value means executors need numpy and pandas, not this
@@ -136,18 +137,20 @@ def fit_head(states: DataFrame, w: RecurrentWeights) -> RecurrentWeights:
 def sequence_model_scoring(spark: SparkSession, seqs: DataFrame,
                            cells=("tanh", "lstm", "gru"), seed: int = 0) -> DataFrame:
     """Per cell: seeded recurrent weights, a head fitted on the earlier 80%
-    of games, and scores of the later games."""
-    flagged = with_head_flag(seqs, ["game_date", "game_id"], TRAIN_FRACTION,
-                             name="train").cache()
+    of games, and scores of the later games.
+
+    Sequences and states are written, so that the split, the networks and the
+    many passes of a fit read them in partitions of their size."""
+    flagged = written(with_head_flag(written(seqs, "sequences"), ["game_date", "game_id"], TRAIN_FRACTION,
+                                     name="train"), "sequence-split")
     out = None
     for cell in cells:
         w = seeded_weights(cell, seed=seed)
-        states = with_final_state(flagged, w).cache()
-        w = fit_head(states.filter("train"), w)
+        states = with_final_state(flagged.filter("train"), w).select("state", "home_win")
+        w = fit_head(written(states, "sequence-states"), w)
         test = flagged.filter("NOT train")
         scored = score_sequences(test, w).withColumn(
             "prediction", (F.col("p") > 0.5).cast("int"))
-        states.unpersist()
         out = scored if out is None else out.unionByName(scored)
     return out
 
