@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from courtline.plans import moneyline, outcome_models
+from courtline.plans import availability, moneyline, outcome_models
 
 SHUFFLE_PARTITIONS = 60
 
@@ -46,6 +46,13 @@ def test_moneyline_trees_grow_on_few_partitions(many_partitions):
     assert tasks and max(tasks) < SHUFFLE_PARTITIONS / 2
 
 
+def test_availability_forest_grows_on_few_partitions(many_partitions):
+    rows = numbered(many_partitions, availability.FEATURES).withColumn("dnp", F.col("home_win")) \
+        .withColumn("part", F.lit("train")).repartition("game_id")
+    tasks = tree_tasks(many_partitions, lambda: availability.fit_availability_model(rows))
+    assert tasks and max(tasks) < SHUFFLE_PARTITIONS / 2
+
+
 def test_split_games_lie_in_few_partitions(many_partitions):
     rows = numbered(many_partitions, []).withColumn("game_date", F.date_add(F.lit("2024-01-01").cast("date"),
                                                                             F.col("game_id").cast("int") % 9))
