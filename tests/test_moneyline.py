@@ -150,3 +150,18 @@ def test_best_round_waits_before_it_stops():
     assert ml.best_round([5, 4, 4.5, 4.4, 3, 3, 3.1], 3) == (5, False)
     assert ml.best_round([5, 4, 4.5, 4.4, 4, 3], 3) == (2, True)
     assert ml.best_round([5], 3) == (1, False)
+
+
+def test_long_fits_grow_their_trees_twice_at_most(spark, monkeypatch):
+    rows = spark.range(60).select(
+        F.col("id").cast("string").alias("game_id"), (F.col("id") % 2).cast("int").alias("home_win"),
+        *[(F.hash("id", F.lit(c)) % 100).alias(c) for c in ml.FEATURES])
+    parts = rows.select("game_id", F.when(F.col("game_id") < "3", "train").otherwise("validation").alias("part"))
+    grown = []
+
+    def never_stops(losses, patience):
+        grown.append(len(losses))
+        return len(losses), False
+    monkeypatch.setattr(ml, "best_round", never_stops)
+    model = ml.fit_moneyline_model(rows, parts, max_rounds=16, patience=1)
+    assert grown == [4, 16] and model.stages[-1].getNumTrees == 16
