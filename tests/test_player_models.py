@@ -67,6 +67,20 @@ def test_models_stay_close_to_baseline(features, spark, sf01):
     assert second.filter("forecast = 'arch'").first().rmse <= 1.02 * report["trees"].rmse
 
 
+def test_report_reads_its_rows_once(spark, monkeypatch, capsys):
+    rows = spark.createDataFrame(
+        [("a", 1, 10.0, 8.0, False), ("b", 1, 4.0, 6.0, False), ("c", 1, 9.0, 2.0, True)],
+        "gameId string, personId long, points double, points_rolling double, train boolean")
+    monkeypatch.setattr(pp, "written_player_points_features", lambda *_: rows)
+    monkeypatch.setattr(pm, "stored_points_model", lambda *_: None)
+    monkeypatch.setattr(pm, "predicted_points", lambda _, df: df.withColumn("prediction", F.col("points") + 1))
+    report = pm.player_points_model_report_job(spark, "")
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Union" not in plan
+    assert [tuple(r) for r in report.collect()] == [("boosted_trees", 2, 1.0, 1.0, 1.0), ("rolling_mean", 2, 4.0, 2.0, 2.0)]
+
+
 def test_pca_shares_and_archetype_laws(spark, sf01):
     rows = pm._complete_form(spark, sf01)
     table, kept = pm.form_pca(rows)
