@@ -201,6 +201,18 @@ def _walk(model, stream):
         state = model.next[state, symbol]
 
 
+def test_suffix_tree_uses_contexts_of_any_frequency(spark, monkeypatch):
+    """Which contexts are frequent decides only where they are held, not the scores."""
+    texts = [prose(random.Random(i), 40) for i in range(120)] + [None, "", "\u00e9t\u00e9 \u00df"]
+
+    def scores(share):
+        monkeypatch.setattr(suffix_tree, "FREQUENT_CONTEXT_SHARE", share)
+        return {r["doc_id"]: r["score"] for r in suffix_tree.score_documents(frame(spark, texts)).collect()}
+    whole = scores(0)
+    for share in (1e-3, 1):
+        assert scores(share) == pytest.approx(whole, rel=1e-4)
+
+
 def test_url_rules_and_model(spark):
     cases = [
         ("https://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
