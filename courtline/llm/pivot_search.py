op6_pivot_search: add up footrule distances file by file in small parts

Symptom: On 51,282 vectors the search took 750 Python CPU seconds per GB of input, three quarters of all its CPU time.
Evidence: Three quarters of a block's time went into scattered additions to a matrix of all queries and indexed vectors, once per pivot.
Fix: Each query now reads the files of its own pivots for 2,048 indexed vectors at a time and writes each sum once; the sums are the same integers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 381 -> 214 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5666 -> 1724 s, shuffle 3.54 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 122 -> 101 s, peak JVM execution memory of a task 147 -> 159 MB; with hot keys, at 0.6 GB of input CPU 221 -> 193 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,6 +30,7 @@ RERANK = 0.15
 NEAREST = 5
 INDEX_BLOCK = 8192
 QUERY_BLOCK = 1024
+FILE_STEP = 2048
 QUERY_STEP = 50
 
 
@@ -45,14 +46,17 @@ def footrule_gain(queries: np.ndarray, indexed: np.ndarray) -> np.ndarray:
     """How far the footrule distance of two prefixes lies below its maximum.
 
     Pivots in only one prefix count as standing right after the other one, so
-    each shared pivot takes ``2 * (PREFIX - later place)`` off the maximum.
+    each shared pivot takes ``2 * (PREFIX - later place)`` off the maximum.  A
+    query reads the files of its own pivots, for ``FILE_STEP`` indexed vectors at
+    a time, so that the part all queries read stays in the processor's cache.
     """
-    gain = np.zeros((len(queries), len(indexed)), np.int32)
-    for pivot in range(indexed.shape[1]):
-        posted = np.flatnonzero(indexed[:, pivot] < PREFIX)
-        asking = np.flatnonzero(queries[:, pivot] < PREFIX)
-        later = np.maximum(queries[asking, pivot][:, None], indexed[posted, pivot][None, :])
-        gain[np.ix_(asking, posted)] += 2 * (PREFIX - later)
+    gain = np.empty((len(queries), len(indexed)), np.int32)
+    queries, files = (PREFIX - queries).astype(np.uint16), (PREFIX - indexed).astype(np.uint16).T
+    for start in range(0, len(indexed), FILE_STEP):
+        part = np.ascontiguousarray(files[:, start:start + FILE_STEP])
+        for row, query in zip(gain[:, start:start + FILE_STEP], queries):
+            own = np.flatnonzero(query)
+            row[:] = 2 * np.minimum(part[own], query[own, None]).sum(0, dtype=np.uint16)
     return gain
 
 

@@ -35,6 +35,17 @@ def test_pivot_search_finds_nearest(spark):
     assert not {r["vec_id"] for r in got} & {9000, 9001, 9002, 9003, 9004, None}
 
 
+def test_footrule_gain_adds_up_shared_pivots(monkeypatch):
+    """Over several steps of the files, the last one not full."""
+    monkeypatch.setattr(pivot_search, "FILE_STEP", 16)
+    rng = np.random.default_rng(5)
+    pivots = rng.standard_normal((90, 8))
+    queries, indexed = (pivot_search.pivot_places(rng.standard_normal((n, 8)), pivots) for n in (7, 50))
+    later = np.maximum(queries[:, None, :], indexed[None, :, :])
+    assert (pivot_search.footrule_gain(queries, indexed) == 2 * (pivot_search.PREFIX - later).sum(2)).all()
+    assert pivot_search.footrule_gain(queries, indexed[:0]).shape == (7, 0)
+
+
 def test_few_vectors_give_all_candidates(spark):
     few = table(spark, np.eye(16)[:3], [0, 0, 0], odd=[])
     got = pivot_search.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()
