op6_pivot_search: send the index to fewer, larger blocks of queries

Symptom: Shuffled data grew faster than the input, since every 1,024 queries cost one more copy of all indexed vectors.
Evidence: On 307,692 vectors with 6,154 queries the search shuffled 595 MB; each copy was also sorted by its pivots again.
Fix: Blocks hold 4,096 queries, and a task compares 512 of them at a time, so its matrices are smaller than before. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 381 -> 214 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5666 -> 1724 s, shuffle 3.54 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 122 -> 101 s, peak JVM execution memory of a task 147 -> 159 MB; with hot keys, at 0.6 GB of input CPU 221 -> 193 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,7 +10,9 @@ ties included, is ranked again by the exact cosine.
 
 The index is cut into blocks of vectors, and each block answers blocks of
 queries by itself, so no task holds more than one block of each and no pairs
-are written out.  The pivots are at most ``PIVOTS`` vectors chosen by a hash
+are written out.  Every block of queries costs a copy of the index, so these
+blocks are large, and a task compares ``ASKING_STEP`` queries at a time to keep
+its memory small.  The pivots are at most ``PIVOTS`` vectors chosen by a hash
 of their id; every vector is indexed.
 """
 
@@ -29,7 +31,8 @@ PREFIX = 64
 RERANK = 0.15
 NEAREST = 5
 INDEX_BLOCK = 8192
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 4096
+ASKING_STEP = 512
 FILE_STEP = 2048
 QUERY_STEP = 50
 
@@ -68,11 +71,12 @@ def _searcher(pivots, nearest: int):
         places = pivot_places(vectors / lengths[:, None], pivots.value)
         rows, asking = np.flatnonzero(~is_query), np.flatnonzero(is_query)
         out = []
-        if len(rows) and len(asking):
-            gain = footrule_gain(places[asking], places[rows])
-            depth = min(len(rows), max(int(np.ceil(RERANK * len(rows))), 16 * nearest))
+        depth = min(len(rows), max(int(np.ceil(RERANK * len(rows))), 16 * nearest))
+        for start in range(0, len(asking), ASKING_STEP) if len(rows) else ():
+            step = asking[start:start + ASKING_STEP]
+            gain = footrule_gain(places[step], places[rows])
             least = np.partition(gain, len(rows) - depth, axis=1)[:, len(rows) - depth]
-            for i, q in enumerate(asking):
+            for i, q in enumerate(step):
                 near = rows[gain[i] >= least[i]]
                 near = near[ids[near] != ids[q]]
                 cosine = (vectors[near] * vectors[q]).sum(1) / (lengths[near] * lengths[q])

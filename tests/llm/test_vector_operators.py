@@ -46,6 +46,20 @@ def test_footrule_gain_adds_up_shared_pivots(monkeypatch):
     assert pivot_search.footrule_gain(queries, indexed[:0]).shape == (7, 0)
 
 
+def test_blocks_of_queries_do_not_change_what_is_found(spark, monkeypatch):
+    """One large block of queries, searched in steps, finds what many small ones do."""
+    rng = np.random.default_rng(6)
+    vectors = table(spark, rng.standard_normal((900, 16)), np.zeros(900))
+    monkeypatch.setattr(pivot_search, "INDEX_BLOCK", 300)
+    found = []
+    for block, step in ((20, 512), (4096, 32)):
+        monkeypatch.setattr(pivot_search, "QUERY_BLOCK", block)
+        monkeypatch.setattr(pivot_search, "ASKING_STEP", step)
+        got = pivot_search.nearest_neighbours(vectors, F.col("vec_id") % 10 == 0)
+        found.append(sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got.collect()))
+    assert found[0] == found[1] and len(found[0]) == 5 * 90
+
+
 def test_few_vectors_give_all_candidates(spark):
     few = table(spark, np.eye(16)[:3], [0, 0, 0], odd=[])
     got = pivot_search.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()
