@@ -35,6 +35,23 @@ def test_ordinal_is_the_sorted_position(spark, seed):
     assert sorted(r.o for r in one) == list(range(1, len(rows) + 1))
 
 
+def test_rows_do_not_move_for_their_dates_offset(spark):
+    """Rows without a date or game get no ordinal, and dated ones count after them."""
+    rows = [*_rows(5), (None, "g0", 20_000, "a"), ("2024-01-05", None, 20_001, "a")]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        out = with_ordinal(spark.createDataFrame(rows, "d string, g string, p long, grp string"), ["d", "g", "p"], "o")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        got = {r.p: r.o for r in out.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (1, 1)
+    ranked = sorted(rows, key=lambda r: (r[0] or "", r[1] or "", r[2]))
+    assert got == {r[2]: i for i, r in enumerate(ranked, 1) if r[0] and r[1]}
+
+
 @pytest.mark.parametrize("fraction,rounding", [(0.8, "floor"), (0.75, "round"), (0.0, "floor"),
                                                (1.0, "floor"), (0.33, "floor")])
 def test_head_flag_takes_the_first_rows(spark, fraction, rounding):
